@@ -75,6 +75,9 @@ NEXT_WEEK_FEATURES = [
     "lag_14",
     "mean_7_to_13",
     "mean_7_to_34",
+    "lag_7_known",
+    "lag_14_known",
+    "history_known",
     "day_of_week",
     "month",
     "week_of_year",
@@ -133,10 +136,22 @@ def _day_features(rows: DataFrame, tables: dict) -> DataFrame:
     df = df.withColumn("store_id_feature", F.col("store_id").cast("double")).withColumn(
         "product_id_feature", F.col("product_id").cast("double")
     )
+    df = (
+        df.withColumn("lag_7_known", F.col("lag_7").isNotNull().cast("double"))
+        .withColumn("lag_14_known", F.col("lag_14").isNotNull().cast("double"))
+        .withColumn("history_known", F.col("mean_7_to_34").isNotNull().cast("double"))
+    )
     for c in NEXT_WEEK_FEATURES:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(0.0))
-    return df.select(*PAIR, "date", "units", *[F.col(c).cast("double").alias(c) for c in NEXT_WEEK_FEATURES])
+    # Missing values become 0 next to their "known" indicators, so the trees can
+    # tell an unknown lag from a lag of zero units.
+    return df.select(
+        *PAIR,
+        "date",
+        "units",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NEXT_WEEK_FEATURES],
+    )
 
 
 def next_week_rows(tables: dict) -> tuple[DataFrame, DataFrame, object]:
