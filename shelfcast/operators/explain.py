@@ -84,26 +84,27 @@ def classify_risk(df: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame
     if "adjusted_demand" not in df.columns:
         return df
     if "inventory_on_hand" not in df.columns:
-        return (
-            df.withColumn("stockout_risk", F.lit(False))
-            .withColumn("overstock_risk", F.lit(False))
-            .withColumn("stockout_probability", F.lit("Unknown"))
-            .withColumn("risk_severity", F.lit("Unknown"))
+        return df.withColumns(
+            {
+                "stockout_risk": F.lit(False),
+                "overstock_risk": F.lit(False),
+                "stockout_probability": F.lit("Unknown"),
+                "risk_severity": F.lit("Unknown"),
+            }
         )
     inv = F.coalesce(F.col("inventory_on_hand"), F.lit(0)).cast("double")
     demand = F.col("adjusted_demand")
     stock = F.coalesce(inv < demand, F.lit(False))
     over = F.coalesce(inv > demand * F.lit(rules.overstock_multiplier), F.lit(False))
-    return (
-        df.withColumn("stockout_risk", stock)
-        .withColumn("overstock_risk", over)
-        .withColumn("stockout_probability", F.when(stock, F.lit("High")).otherwise(F.lit("Low")))
-        .withColumn(
-            "risk_severity",
-            F.when(stock, F.lit(CRITICAL_STOCKOUT))
+    return df.withColumns(
+        {
+            "stockout_risk": stock,
+            "overstock_risk": over,
+            "stockout_probability": F.when(stock, F.lit("High")).otherwise(F.lit("Low")),
+            "risk_severity": F.when(stock, F.lit(CRITICAL_STOCKOUT))
             .when(over, F.lit(WARNING_OVERSTOCK))
             .otherwise(F.lit(RISK_OK)),
-        )
+        }
     )
 
 

@@ -18,12 +18,12 @@ RAINY_CONDITIONS = ["rain", "rainy", "heavy rain"]
 def derive_prices(df: DataFrame) -> DataFrame:
     """``regular_price = mrp (0.8 + 0.4 index)`` (index 0.5 when missing) and the promotional price."""
     if "mrp" not in df.columns:
-        return df.withColumn("regular_price", F.lit(0.0)).withColumn("promo_price", F.lit(0.0))
+        return df.withColumns({"regular_price": F.lit(0.0), "promo_price": F.lit(0.0)})
     index = F.coalesce(F.col("price_index"), F.lit(0.5)) if "price_index" in df.columns else F.lit(0.5)
     regular = F.col("mrp") * (F.lit(0.8) + index * F.lit(0.4))
     disc = F.coalesce(F.col("discount_pct"), F.lit(0.0)) if "discount_pct" in df.columns else F.lit(0.0)
-    return df.withColumn("regular_price", regular).withColumn(
-        "promo_price", F.col("regular_price") * (F.lit(1.0) - disc / F.lit(100.0))
+    return df.withColumns(
+        {"regular_price": regular, "promo_price": regular * (F.lit(1.0) - disc / F.lit(100.0))}
     )
 
 
@@ -34,31 +34,35 @@ def proxy_lags(df: DataFrame) -> DataFrame:
     """
     if "feature_store_score" not in df.columns:
         base = F.coalesce(F.col("units_sold"), F.lit(0)).cast("double")
-        return df.withColumn("lag_7", base).withColumn("lag_14", base).withColumn("rolling_avg_7", base)
+        return df.withColumns({"lag_7": base, "lag_14": base, "rolling_avg_7": base})
     s = F.coalesce(F.col("feature_store_score"), F.lit(0.0))
     b = F.coalesce(F.col("units_sold"), F.lit(1)).cast("double")
-    return (
-        df.withColumn("lag_7", half_even(b * (F.lit(0.8) + s * F.lit(0.4)), 2))
-        .withColumn("lag_14", half_even(b * (F.lit(0.7) + s * F.lit(0.3)), 2))
-        .withColumn("rolling_avg_7", half_even(b * (F.lit(0.85) + s * F.lit(0.3)), 2))
+    return df.withColumns(
+        {
+            "lag_7": half_even(b * (F.lit(0.8) + s * F.lit(0.4)), 2),
+            "lag_14": half_even(b * (F.lit(0.7) + s * F.lit(0.3)), 2),
+            "rolling_avg_7": half_even(b * (F.lit(0.85) + s * F.lit(0.3)), 2),
+        }
     )
 
 
 def web_metrics(df: DataFrame) -> DataFrame:
     """Page views, add-to-cart count and search rank from the web-interest score."""
     if "web_signal_score" not in df.columns:
-        return (
-            df.withColumn("page_views", F.lit(0).cast("long"))
-            .withColumn("add_to_cart_count", F.lit(0).cast("long"))
-            .withColumn("search_rank", F.lit(50).cast("long"))
+        return df.withColumns(
+            {
+                "page_views": F.lit(0).cast("long"),
+                "add_to_cart_count": F.lit(0).cast("long"),
+                "search_rank": F.lit(50).cast("long"),
+            }
         )
     s = F.coalesce(F.col("web_signal_score"), F.lit(0.0))
-    return (
-        df.withColumn("page_views", half_even(s * F.lit(5000.0)).cast("long"))
-        .withColumn("add_to_cart_count", half_even(s * F.lit(500.0)).cast("long"))
-        .withColumn(
-            "search_rank", half_even((F.lit(1.0) - s) * F.lit(100.0) + F.lit(1.0)).cast("long")
-        )
+    return df.withColumns(
+        {
+            "page_views": half_even(s * F.lit(5000.0)).cast("long"),
+            "add_to_cart_count": half_even(s * F.lit(500.0)).cast("long"),
+            "search_rank": half_even((F.lit(1.0) - s) * F.lit(100.0) + F.lit(1.0)).cast("long"),
+        }
     )
 
 
@@ -66,12 +70,14 @@ def calendar_features(df: DataFrame) -> DataFrame:
     """Weekday (Monday 0), weekend flag, month, quarter and ISO week; 0 for a null date."""
     d = F.col("date")
     dow = F.weekday(d)
-    return (
-        df.withColumn("day_of_week", F.coalesce(dow, F.lit(0)))
-        .withColumn("is_weekend", F.coalesce(dow.isin(5, 6).cast("int"), F.lit(0)))
-        .withColumn("month", F.coalesce(F.month(d), F.lit(0)))
-        .withColumn("quarter", F.coalesce(F.quarter(d), F.lit(0)))
-        .withColumn("week_of_year", F.coalesce(F.weekofyear(d), F.lit(0)))
+    return df.withColumns(
+        {
+            "day_of_week": F.coalesce(dow, F.lit(0)),
+            "is_weekend": F.coalesce(dow.isin(5, 6).cast("int"), F.lit(0)),
+            "month": F.coalesce(F.month(d), F.lit(0)),
+            "quarter": F.coalesce(F.quarter(d), F.lit(0)),
+            "week_of_year": F.coalesce(F.weekofyear(d), F.lit(0)),
+        }
     )
 
 
@@ -87,7 +93,7 @@ def condition_flags(df: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFra
         rainy = F.coalesce(F.lower(F.col("weather_condition")).isin(RAINY_CONDITIONS).cast("int"), F.lit(0))
     else:
         rainy = F.lit(0)
-    return df.withColumn("high_volatility", hv).withColumn("is_rainy", rainy)
+    return df.withColumns({"high_volatility": hv, "is_rainy": rainy})
 
 
 def discount_depth(df: DataFrame) -> DataFrame:

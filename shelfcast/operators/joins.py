@@ -1,13 +1,15 @@
 """Left equi-joins that widen the daily sales rows.
 
 Every right side is first reduced to one row per join key (first arrival),
-so no join changes the row count.  Joins on the full daily key
-``(date, store_id, product_id)`` are left to the planner: at scale they are
-sort-merge joins that share one shuffle of the sales rows, and AQE splits a
-skewed partition.  Joins to dimension tables (stores, products, weather and
-events per city-day) broadcast the dimension only after checking that it
-holds at most ``max_rows`` rows; beyond that the planner's own choice
-(sort-merge) applies.
+so no join changes the row count.  No join carries a broadcast hint: the
+planner broadcasts a side only when its size estimate (from the file sizes
+of what it reads, an upper bound for a filtered or aggregated side) is below
+``spark.sql.autoBroadcastJoinThreshold``, and otherwise plans a sort-merge
+join; adaptive execution re-checks with the real shuffle sizes and splits
+skewed partitions.  So the fixed-size dimensions (stores, products, weather
+and events per city-day) are broadcast, while the daily-key joins, whose
+right sides grow with the data, become sort-merge joins that share one
+shuffle of the sales rows at scale.
 """
 
 from __future__ import annotations
@@ -23,23 +25,10 @@ from shelfcast.operators.clean import coerce_event_dates
 from shelfcast.operators.dedup import dedup_signal, first_per_key
 from shelfcast.sources.schemas import KEY, PAIR
 
-# Broadcast ceiling for dimension tables, in rows.
-DIMENSION_MAX_ROWS = 2_000_000
-
 # Event impact levels and their scores (exact upper-case text).
 IMPACT_SCORES = {"LOW": 1, "MEDIUM": 2, "HIGH": 3}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _left(df: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(right, on=list(keys), how="left")
 
@@ -76,7 +65,7 @@ def store_city(stores: DataFrame) -> DataFrame:
 
 def join_store_city(df: DataFrame, stores: DataFrame) -> DataFrame:
     """Attach the store's ``city`` as stored (no trimming or case change)."""
-    return _left(df, bounded_broadcast(store_city(stores)), ["store_id"])
+    return _left(df, store_city(stores), ["store_id"])
 
 
 def event_impacts(events: DataFrame) -> DataFrame:
@@ -91,7 +80,7 @@ def event_impacts(events: DataFrame) -> DataFrame:
 
 def join_events(df: DataFrame, events: DataFrame) -> DataFrame:
     """Attach ``event_name``, ``impact_score`` and ``event_flag`` on (date, city)."""
-    out = _left(df, bounded_broadcast(event_impacts(events)), ["date", "city"])
+    out = _left(df, event_impacts(events), ["date", "city"])
     if "event_flag" not in df.columns:
         out = out.withColumn(
             "event_flag", F.coalesce((F.col("impact_score") > 0).cast("int"), F.lit(0))
@@ -105,7 +94,7 @@ WEATHER_COLUMNS = ["avg_temp", "rainfall_mm", "humidity", "weather_condition"]
 def join_weather(df: DataFrame, weather: DataFrame) -> DataFrame:
     """Attach the first weather reading per (date, city) as stored."""
     first = first_per_key(weather, ["date", "city"], WEATHER_COLUMNS)
-    return _left(df, bounded_broadcast(first), ["date", "city"])
+    return _left(df, first, ["date", "city"])
 
 
 PRODUCT_COLUMNS = ["lead_time_days", "shelf_life_days", "mrp"]
@@ -114,7 +103,7 @@ PRODUCT_COLUMNS = ["lead_time_days", "shelf_life_days", "mrp"]
 def join_products(df: DataFrame, products: DataFrame) -> DataFrame:
     """Attach each product's lead time, shelf life and list price."""
     first = first_per_key(products, ["product_id"], PRODUCT_COLUMNS)
-    return _left(df, bounded_broadcast(first), ["product_id"])
+    return _left(df, first, ["product_id"])
 
 
 def _score_to_days(score, rules: RuleConfig):

@@ -70,15 +70,17 @@ def run_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def overview_kpis(df: DataFrame) -> DataFrame:
+def overview_kpis(df: DataFrame, last=None) -> DataFrame:
     """Distinct stores and products, units over the last 31 dates, demand over the last 8.
 
-    Sums are truncated toward zero.  Without a date column both sums cover
-    every row.
+    ``last`` is the latest date (a value or scalar column); by default it is
+    taken from ``df``.  A caller that knows a cheaper source of the same date
+    (the raw sales table under a scored run) passes it.  Sums are truncated
+    toward zero.  Without a date column both sums cover every row.
     """
     f = F.col(demand_column(df)).cast("double")
     if "date" in df.columns:
-        last = _last_date(df)
+        last = _last_date(df) if last is None else last
         in30 = F.col("date") >= F.date_sub(last, 30)
         in7 = F.col("date") >= F.date_sub(last, 7)
         units = F.sum(F.when(in30, F.col("units_sold")))
@@ -104,10 +106,10 @@ def overview_risk_counts(alerts: DataFrame, factor: float = 1.5) -> DataFrame:
     )
 
 
-def recent_demand_trend(df: DataFrame, days: int = 30) -> DataFrame:
+def recent_demand_trend(df: DataFrame, days: int = 30, last=None) -> DataFrame:
     """Total demand per date over the last ``days`` days (dates with rows only)."""
     f = F.col(demand_column(df)).cast("double")
-    last = _last_date(df)
+    last = _last_date(df) if last is None else last
     return (
         df.filter(F.col("date") >= F.date_sub(last, days))
         .groupBy("date")

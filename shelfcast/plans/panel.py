@@ -151,8 +151,11 @@ def add_feature_columns(panel: DataFrame, rules: RuleConfig = DEFAULT_RULES) ->
     df = features.lag_ratio(df)
     if "price_index" not in df.columns:
         df = df.withColumn("price_index", F.lit(0.0))
-    return df.withColumn("store_id_feature", F.col("store_id").cast("double")).withColumn(
-        "product_id_feature", F.col("product_id").cast("double")
+    return df.withColumns(
+        {
+            "store_id_feature": F.col("store_id").cast("double"),
+            "product_id_feature": F.col("product_id").cast("double"),
+        }
     )
 
 
@@ -160,10 +163,8 @@ def feature_matrix(wide: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Keys plus the 40 model features as doubles (booleans 1/0, nulls 0)."""
     keep = ("date", "store_id", "product_id") + tuple(extra)
     coerced = clean.coerce_numeric(wide.select(*keep, *[c for c in FEATURES if c in wide.columns]), keep=keep)
-    missing = [c for c in FEATURES if c not in coerced.columns]
-    for c in missing:
-        coerced = coerced.withColumn(c, F.lit(0.0))
-    return coerced.select(*keep, *FEATURES)
+    have = set(coerced.columns)
+    return coerced.select(*keep, *[F.col(c) if c in have else F.lit(0.0).alias(c) for c in FEATURES])
 
 
 def build_feature_matrix(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import clean, features, joins
+from shelfcast.plans import memo
 from shelfcast.operators.dedup import dedup_signal
 from shelfcast.plans.panel import (
     PANEL_COLUMNS,
@@ -26,7 +27,8 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> dict:
-    return load_catalog(spark, root, names=list(names) if names else None)
+    full = memo.shared(spark, root, "catalog", lambda: load_catalog(spark, root))
+    return {n: full[n] for n in names} if names else full
 
 
 def coerce_event_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -139,14 +141,18 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _shared_panel(spark: SparkSession, root: str) -> DataFrame:
+    return memo.shared(spark, root, "panel", lambda: _panel(_tables(spark, root)))
+
+
 def build_daily_panel(spark: SparkSession, root: str) -> DataFrame:
     """One wide, filled row per sales row with every side table and derived column."""
-    return _panel(_tables(spark, root)).select(*PANEL_COLUMNS)
+    return _shared_panel(spark, root).select(*PANEL_COLUMNS)
 
 
 def fill_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """The filled panel's representative columns (numbers 0, flags false, text unknown)."""
-    return _panel(_tables(spark, root)).select(
+    return _shared_panel(spark, root).select(
         *KEY,
         "units_sold",
         "inventory_on_hand",
@@ -160,12 +166,12 @@ def fill_missing_values(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_numeric_features(spark: SparkSession, root: str) -> DataFrame:
     """The panel turned into numbers only; keys kept unchanged beside the coerced copies."""
-    coerced = clean.coerce_numeric(_panel(_tables(spark, root)))
+    coerced = clean.coerce_numeric(_shared_panel(spark, root))
     return coerced.select(*KEY, "display_flag", "promo_flag", "impact_score", "units_sold")
 
 
 def _wide(spark: SparkSession, root: str) -> DataFrame:
-    return add_feature_columns(_panel(_tables(spark, root)))
+    return memo.shared(spark, root, "wide", lambda: add_feature_columns(_shared_panel(spark, root)))
 
 
 def condition_flags(spark: SparkSession, root: str) -> DataFrame:

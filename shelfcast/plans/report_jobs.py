@@ -32,9 +32,14 @@ SCOPE_END = dt.date(2024, 3, 31)
 INSIGHT_SAMPLE_ROWS = 50_000
 
 
+def _last_sales_date(spark: SparkSession, root: str):
+    """The latest sales date, read from the sales table alone (the scored rows carry the same dates)."""
+    return read_table(spark, root, "sales_history").select(F.max("date")).scalar()
+
+
 def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Distinct stores and products, units over the last 30 days, demand over the last 7."""
-    return reports.overview_kpis(dashboard_rows(spark, root))
+    return reports.overview_kpis(dashboard_rows(spark, root), _last_sales_date(spark, root))
 
 
 def overview_risk_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +49,7 @@ def overview_risk_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_demand_trend(spark: SparkSession, root: str) -> DataFrame:
     """Total demand per day over the last 30 days."""
-    return reports.recent_demand_trend(dashboard_rows(spark, root))
+    return reports.recent_demand_trend(dashboard_rows(spark, root), 30, _last_sales_date(spark, root))
 
 
 def daily_demand_history(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import clean, explain, feedback, joins, reviews
 from shelfcast.operators import features as feats
 from shelfcast.operators import rules as rules_ops
-from shelfcast.plans import scoring
+from shelfcast.plans import memo, scoring
 from shelfcast.session import work_dir
 from shelfcast.sources.schemas import KEY
 from shelfcast.sources.tables import load_catalog, read_table
@@ -28,16 +28,22 @@ def run_folder(spark: SparkSession, root: str, kind: str) -> str:
 
 
 def _tables(spark: SparkSession, root: str) -> dict:
-    return load_catalog(spark, root)
+    return memo.shared(spark, root, "catalog", lambda: load_catalog(spark, root))
 
 
 def _predicted(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.stand_in_prediction(scoring.wide_rows(_tables(spark, root)))
+    return memo.shared(
+        spark, root, "stand_in_predicted",
+        lambda: scoring.stand_in_prediction(scoring.wide_rows(_tables(spark, root))),
+    )
 
 
 def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     """All scored columns of every sales row (stand-in prediction)."""
-    return scoring.stand_in_scored(_tables(spark, root))
+    return memo.shared(
+        spark, root, "stand_in_scored",
+        lambda: scoring.score_panel(_predicted(spark, root), scoring.bias_from_log(_tables(spark, root)["reviewer_edits"])),
+    )
 
 
 def dashboard_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +74,7 @@ def inventory_recommendation(spark: SparkSession, root: str) -> DataFrame:
 def apply_reviewer_feedback(spark: SparkSession, root: str) -> DataFrame:
     """Adjusted demand shifted by the store-product reviewer bias, never below zero."""
     t = _tables(spark, root)
-    sized = scoring.adjust_and_size(scoring.stand_in_prediction(scoring.wide_rows(t)))
+    sized = scoring.adjust_and_size(_predicted(spark, root))
     shifted = feedback.apply_feedback(sized, scoring.bias_from_log(t["reviewer_edits"]))
     return shifted.select(*KEY, "adjusted_demand", "recommended_inventory")
 
@@ -76,7 +82,7 @@ def apply_reviewer_feedback(spark: SparkSession, root: str) -> DataFrame:
 def review_feedback_loop(spark: SparkSession, root: str) -> DataFrame:
     """Demand before and after the reviewers' per-pair bias, with the bias itself."""
     t = _tables(spark, root)
-    sized = scoring.adjust_and_size(scoring.stand_in_prediction(scoring.wide_rows(t)))
+    sized = scoring.adjust_and_size(_predicted(spark, root))
     bias = scoring.bias_from_log(t["reviewer_edits"])
     before = sized.select(*KEY, F.col("adjusted_demand").alias("demand_before"))
     joined = before.join(bias.select("store_id", "product_id", "mean_adjustment"), ["store_id", "product_id"], "left")
