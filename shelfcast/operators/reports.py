@@ -235,8 +235,10 @@ def season_comparison(df: DataFrame, months: list[int] | None = None) -> DataFra
         .groupBy(season.alias("season"))
         .agg(F.avg(f).alias("avg_demand"), F.count(F.lit(1)).alias("rows"))
     )
-    both = per.select(F.count(F.lit(1)) == 2).scalar()
-    return per.filter(both).orderBy("season")
+    # A window over the (at most two) result rows tells whether both seasons
+    # have data without running the input a second time.
+    sides = F.count(F.lit(1)).over(Window.partitionBy())
+    return per.withColumn("_sides", sides).filter(F.col("_sides") == 2).drop("_sides").orderBy("season")
 
 
 def top_products(df: DataFrame, k: int = 15) -> DataFrame:
@@ -318,8 +320,15 @@ def digest_of(crit: DataFrame, top: int = 20) -> DataFrame:
 
 
 def critical_alert_digest(alerts: DataFrame, top: int = 20) -> DataFrame:
-    """Total critical stockout alerts, the first ``top`` in detail, and the overflow count."""
-    return digest_of(is_critical(alerts), top)
+    """Total critical stockout alerts, the first ``top`` in detail, and the overflow count.
+
+    The critical rows are checkpointed once (to the session's checkpoint
+    folder), so the total and the top rows are read from that copy instead
+    of running the scoring plan behind ``alerts`` twice.
+    """
+    cols = ["date", "store_id", "product_id", "city", "inventory_on_hand", "adjusted_demand", "reason_flags"]
+    crit = is_critical(alerts).select(*cols).checkpoint(eager=True)
+    return digest_of(crit, top)
 
 
 def read_report_source(

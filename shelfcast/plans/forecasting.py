@@ -58,12 +58,13 @@ def _week_metrics(scored: DataFrame, cut) -> DataFrame:
 def time_holdout(spark: SparkSession, tables: dict, work: str, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Per hold-out week: rows scored and MAE / RMSE / MAPE of the model fitted before the cut."""
     rows = training.labelled_rows(tables).filter(F.col("date").isNotNull())
-    last = rows.agg(F.max("date")).first()[0]
+    labelled_sales = tables["sales_history"].filter(F.col("units_sold").isNotNull())
+    last = labelled_sales.agg(F.max("date")).first()[0]
     if last is None:
         return spark.createDataFrame([], "week_start date, n_rows bigint, mae double, rmse double, mape double")
     cut = last - dt.timedelta(days=HOLDOUT_DAYS - 1)
     before = rows.filter(F.col("date") < F.lit(cut))
-    split = training.sampled_split(spark, before, work, cfg)
+    split = training.sampled_split(spark, before, work, cfg, training.labelled_count(tables, cut))
     trained = training.fit_and_evaluate(spark, split, cfg, FEATURES, None, log_rounds=False)
     hold = rows.filter(F.col("date") >= F.lit(cut))
     scored = model_ops.predict(trained.model, hold, out="prediction")
@@ -154,10 +155,11 @@ def _day_features(rows: DataFrame, tables: dict) -> DataFrame:
     )
 
 
-def next_week_rows(tables: dict) -> tuple[DataFrame, DataFrame, object]:
-    """History rows (with a label) and the future rows to forecast, sharing one feature build."""
+def next_week_rows(tables: dict) -> tuple[DataFrame, DataFrame, object, int]:
+    """History rows (with a label), the future rows to forecast, the last date and the history size."""
     daily = daily_units(tables["sales_history"]).withColumnRenamed("units_sold", "units")
-    last = daily.agg(F.max("date")).first()[0]
+    stats = daily.agg(F.max("date"), F.count("units")).first()
+    last, labelled = stats[0], stats[1]
     pairs = daily.select(*PAIR).distinct()
     future = pairs.select(
         *PAIR,
@@ -167,15 +169,17 @@ def next_week_rows(tables: dict) -> tuple[DataFrame, DataFrame, object]:
     feats = _day_features(_lagged(daily.unionByName(future)), tables)
     history = feats.filter(F.col("date") <= F.lit(last)).filter(F.col("units").isNotNull())
     ahead = feats.filter(F.col("date") > F.lit(last))
-    return history, ahead, last
+    return history, ahead, last, labelled
 
 
-def fit_next_week(spark: SparkSession, history: DataFrame, work: str, cfg: ModelConfig = NEXT_WEEK_MODEL):
+def fit_next_week(
+    spark: SparkSession, history: DataFrame, work: str, cfg: ModelConfig = NEXT_WEEK_MODEL, total: int | None = None
+):
     """Fit the next-week model on a seeded sample of history rows."""
     rows = history.withColumn("label", F.col("units").cast("double")).withColumn(
         "_ord", F.xxhash64(*PAIR, "date")
     )
-    sample = model_ops.sample_rows(rows, cfg.train_sample_rows, cfg.seed)
+    sample = model_ops.sample_rows(rows, cfg.train_sample_rows, cfg.seed, total=total)
     path = f"{work}/next_week_sample"
     sample.write.mode("overwrite").parquet(path)
     train = spark.read.parquet(path).select("label", *NEXT_WEEK_FEATURES).cache()
@@ -186,8 +190,8 @@ def fit_next_week(spark: SparkSession, history: DataFrame, work: str, cfg: Model
 
 def next_week(spark: SparkSession, tables: dict, work: str, cfg: ModelConfig = NEXT_WEEK_MODEL) -> DataFrame:
     """Forecast units for every pair and each of the seven days after the last sales date."""
-    history, ahead, last = next_week_rows(tables)
+    history, ahead, last, labelled = next_week_rows(tables)
     if last is None:
         return spark.createDataFrame([], "store_id bigint, product_id bigint, date date, predicted_units double")
-    model = fit_next_week(spark, history, work, cfg)
+    model = fit_next_week(spark, history, work, cfg, labelled)
     return model_ops.predict(model, ahead).select(*PAIR, "date", "predicted_units")

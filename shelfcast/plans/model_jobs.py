@@ -26,19 +26,19 @@ from shelfcast.sources.tables import load_catalog, read_table, table_path
 
 
 def _fingerprint(spark: SparkSession, root: str, tag: str, cfg: ModelConfig) -> str:
-    """Hash of the input files (path, size, modification time) and the settings."""
+    """Hash of the input file listing and the settings.
+
+    The listing comes from the file index, with no job over the data.  Files
+    written by a job carry unique names, so new or rewritten inputs change
+    the fingerprint.
+    """
     parts = [tag, repr(cfg), repr(DEFAULT_RULES)]
     for name in RETAIL_TABLES:
         try:
-            files = (
-                spark.read.parquet(table_path(root, name))
-                .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-                .distinct()
-                .collect()
-            )
+            files = spark.read.parquet(table_path(root, name)).inputFiles()
         except AnalysisException:
             files = []
-        parts.append(name + ":" + json.dumps(sorted((r[0], r[1], str(r[2])) for r in files)))
+        parts.append(name + ":" + json.dumps(sorted(files)))
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
