@@ -20,20 +20,6 @@ def half_even(col: Column, digits: int = 0) -> Column:
     return F.rint(col * F.lit(scale)) / F.lit(scale)
 
 
-def coalesce0(col: Column) -> Column:
-    return F.coalesce(col, F.lit(0))
-
-
-def clip(col: Column, low: float | None = None, high: float | None = None) -> Column:
-    """Clip to [low, high]; a null stays null (``greatest`` would turn it into the bound)."""
-    out = col
-    if low is not None:
-        out = F.when(out.isNull(), None).otherwise(F.greatest(out, F.lit(low)))
-    if high is not None:
-        out = F.when(out.isNull(), None).otherwise(F.least(out, F.lit(high)))
-    return out
-
-
 def ratio_or(num: Column, den: Column, default: float) -> Column:
     """``num / den``, or ``default`` when either side is null or zero."""
     return F.coalesce(

@@ -114,7 +114,7 @@ def coerce_numeric(df: DataFrame, keep: tuple[str, ...] = ("date", "store_id", "
         elif isinstance(f.dataType, T.NumericType):
             v = c.cast("double")
         elif isinstance(f.dataType, T.StringType):
-            v = F.try_cast(F.trim(c), T.DoubleType())
+            v = F.trim(c).try_cast(T.DoubleType())
         else:
             continue
         exprs.append(F.coalesce(v, F.lit(0.0)).alias(f.name))

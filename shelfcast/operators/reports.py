@@ -62,14 +62,6 @@ def _last_date(df: DataFrame):
     return df.select(F.max("date")).scalar()
 
 
-def run_summary(df: DataFrame) -> DataFrame:
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("stockout_risk")).alias("stockout_risks"),
-        F.count_if(F.col("overstock_risk")).alias("overstock_risks"),
-    )
-
-
 def overview_kpis(df: DataFrame, last=None) -> DataFrame:
     """Distinct stores and products, units over the last 31 dates, demand over the last 8.
 
@@ -174,7 +166,7 @@ def infer_promo_event_flags(df: DataFrame) -> DataFrame:
     text = F.col("reason_flags") if "reason_flags" in cols else F.lit(None).cast("string")
     if "promo_flag" not in cols:
         if "discount_pct" in cols:
-            promo = F.coalesce(F.try_cast(F.col("discount_pct").cast("string"), "double") > 0, F.lit(False))
+            promo = F.coalesce(F.col("discount_pct").cast("string").try_cast("double") > 0, F.lit(False))
         elif "promo_type" in cols:
             promo = F.col("promo_type").isNotNull()
         elif "display_flag" in cols:
@@ -182,7 +174,7 @@ def infer_promo_event_flags(df: DataFrame) -> DataFrame:
         elif "reason_flags" in cols:
             promo = contains_any(text, PROMO_WORDS)
         elif "is_weekend" in cols:
-            promo = F.coalesce(F.try_cast(F.col("is_weekend").cast("string"), "double") == 1, F.lit(False))
+            promo = F.coalesce(F.col("is_weekend").cast("string").try_cast("double") == 1, F.lit(False))
         else:
             promo = F.lit(False)
         df = df.withColumn("promo_flag", promo.cast("int"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from shelfcast.sources.schemas import RETAIL_TABLES, SCHEMAS
@@ -39,6 +40,15 @@ def _arrival_order(df: DataFrame, fmt: str) -> Column:
     )
 
 
+def _parse_text(col: Column, data_type) -> Column:
+    """Text to a declared type; integers also accept integral decimals such as ``5.0``."""
+    if isinstance(data_type, (T.IntegerType, T.LongType)):
+        as_double = col.try_cast("double")
+        integral = F.when(as_double == F.floor(as_double), as_double.cast(data_type))
+        return F.coalesce(col.try_cast(data_type), integral)
+    return col.try_cast(data_type)
+
+
 def empty_table(spark: SparkSession, name: str, with_order: bool = False) -> DataFrame:
     """A typed, empty table: a missing source still yields its columns."""
     df = spark.createDataFrame([], SCHEMAS[name])
@@ -71,7 +81,7 @@ def read_table(
             df = raw.select(
                 *[
                     (
-                        F.try_cast(F.col(f.name), f.dataType)
+                        _parse_text(F.col(f.name), f.dataType)
                         if f.name in raw.columns
                         else F.lit(None).cast(f.dataType)
                     ).alias(f.name)
