@@ -526,3 +526,129 @@ TRUE_LAG_FEATURES_SQL = (
     " LEFT JOIN d l14 ON l14.store_id = d.store_id AND l14.product_id = d.product_id"
     " AND l14.date = d.date - INTERVAL 14 DAY"
 )
+
+FILTER_REPORT_SCOPE_SQL = (
+    "WITH " + _BASE
+    + ", r AS (SELECT s.date, s.store_id, s.product_id, s.units_sold, s.sell_price, s.inventory_on_hand,"
+    " s.stockout_flag, st1.city FROM s_ord s LEFT JOIN st1 ON s.store_id = st1.store_id),"
+    " top_city AS (SELECT city FROM r WHERE city IS NOT NULL GROUP BY city ORDER BY count(*) DESC, city LIMIT 1),"
+    " top_product AS (SELECT product_id FROM r GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT 1)"
+    " SELECT * FROM r WHERE city = (SELECT city FROM top_city)"
+    " AND product_id = (SELECT product_id FROM top_product)"
+    " AND date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"
+)
+
+RESOLVE_DEMAND_MEASURE_SQL = (
+    _ALL
+    + "SELECT 'dashboard' AS source, date, store_id, product_id, adjusted_demand AS f FROM dashboard"
+    " UNION ALL SELECT 'predicted_only', date, store_id, product_id, predicted_units FROM dashboard"
+    " UNION ALL SELECT 'sales', date, store_id, product_id, CAST(units_sold AS DOUBLE) FROM sales_history"
+)
+
+READ_REPORT_SOURCE_SQL = (
+    _ALL
+    + "SELECT date, city, store_id, product_id, predicted_units, adjusted_demand, reason_flags FROM dashboard"
+)
+
+STREAM_ALERT_DIGEST_SQL = (
+    _ALL
+    + "SELECT store_id, product_id, date, city, inventory_on_hand, adjusted_demand, reason_flags FROM alerts"
+    " WHERE stockout_risk"
+)
+
+CRITICAL_ALERT_DIGEST_SQL = (
+    _ALL
+    + ", crit AS (SELECT * FROM alerts WHERE lower(risk_severity) LIKE '%stockout%'),"
+    " ranked AS (SELECT *, row_number() OVER (ORDER BY date NULLS LAST, store_id, product_id,"
+    " adjusted_demand DESC NULLS LAST, city NULLS LAST, inventory_on_hand NULLS LAST, reason_flags NULLS LAST)"
+    " AS position FROM crit)"
+    " SELECT CAST(position AS INTEGER) AS position, product_id, store_id, city, inventory_on_hand, adjusted_demand,"
+    " reason_flags, (SELECT count(*) FROM crit) AS total, greatest((SELECT count(*) FROM crit) - 20, 0) AS overflow"
+    " FROM ranked WHERE position <= 20"
+)
+
+ALERT_DETAILS_SQL = (
+    _ALL
+    + ", kinds AS (SELECT *, CASE WHEN stockout_risk THEN 'Stockout' ELSE 'Overstock' END AS alert_type"
+    " FROM alerts),"
+    " ranked AS (SELECT *, row_number() OVER (PARTITION BY alert_type ORDER BY date NULLS LAST, store_id,"
+    " product_id, adjusted_demand DESC NULLS LAST, city NULLS LAST, inventory_on_hand NULLS LAST,"
+    " recommended_inventory NULLS LAST, reason_flags NULLS LAST) AS position FROM kinds)"
+    " SELECT alert_type, CAST(position AS INTEGER) AS position, date, city, store_id, product_id,"
+    " inventory_on_hand, adjusted_demand, recommended_inventory, reason_flags FROM ranked WHERE position <= 200"
+)
+
+FLAG_CATEGORIES_SQL = (
+    _ALL
+    + ", c AS (SELECT date, store_id, product_id, reason_flags, lower(reason_flags) AS t FROM scored)"
+    " SELECT date, store_id, product_id, reason_flags,"
+    " CASE WHEN reason_flags IS NULL OR length(trim(reason_flags)) = 0"
+    " OR lower(trim(reason_flags)) IN ('nan', 'none') THEN ['—']"
+    " WHEN t LIKE '%spike%' OR t LIKE '%surge%' OR t LIKE '%drop%' OR t LIKE '%decline%'"
+    " OR t LIKE '%event%' OR t LIKE '%festival%' OR t LIKE '%holiday%' OR t LIKE '%conflict%'"
+    " THEN list_filter(["
+    " CASE WHEN t LIKE '%spike%' OR t LIKE '%surge%' THEN 'Sudden Spike' END,"
+    " CASE WHEN t LIKE '%drop%' OR t LIKE '%decline%' THEN 'Sudden Drop' END,"
+    " CASE WHEN t LIKE '%event%' OR t LIKE '%festival%' OR t LIKE '%holiday%' OR t LIKE '%conflict%'"
+    " THEN 'Event Conflict' END], lambda x: x IS NOT NULL)"
+    " ELSE [CASE WHEN length(reason_flags) > 40 THEN substring(reason_flags, 1, 40) || '…'"
+    " ELSE reason_flags END] END AS categories FROM c"
+)
+
+REVIEW_PAGE_SQL = (
+    REVIEW_QUEUE_SQL.replace(" SELECT d.date,", ", q AS (SELECT d.date,")
+    + "), n AS (SELECT count(*) AS n FROM q),"
+    " pg AS (SELECT CASE WHEN 2 < greatest(1, CAST(ceil(n / 15.0) AS BIGINT)) THEN 2 ELSE 0 END AS p FROM n),"
+    " ranked AS (SELECT row_number() OVER (ORDER BY date NULLS LAST, store_id, product_id,"
+    " predicted_units NULLS LAST, adjusted_demand NULLS LAST, status NULLS LAST) AS row_no, * FROM q)"
+    " SELECT row_no, date, store_id, product_id, predicted_units, adjusted_demand, status FROM ranked, pg"
+    " WHERE row_no > pg.p * 15 AND row_no <= pg.p * 15 + 15"
+)
+
+_ACCEPTED_WITH_ORDER = (
+    "WITH " + _BASE + ", lat AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER ("
+    " PARTITION BY date, store_id, product_id ORDER BY (reviewed_at IS NULL), reviewed_at DESC, _o DESC) AS rn"
+    " FROM re_ord) WHERE rn = 1),"
+    " acc AS (SELECT * REPLACE (lower(trim(status)) AS status) FROM lat"
+    " WHERE lower(trim(status)) IN ('approved', 'edited') AND date IS NOT NULL),"
+    " vals AS (SELECT *, coalesce(CASE WHEN (SELECT count(adjusted_units) FROM acc) = 0 THEN predicted_units"
+    " ELSE adjusted_units END, 0.0::DOUBLE) AS v FROM acc),"
+    " wd AS (SELECT isodow(date) AS dw, avg(v) AS m FROM vals GROUP BY 1),"
+    " tot AS (SELECT sum(v) AS s, avg(v) AS m, count(*) AS n FROM vals),"
+    " days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-12-27', DATE '2025-01-03', INTERVAL 1 DAY) t(d)),"
+    " tags AS (SELECT date, first(status ORDER BY reviewed_at NULLS LAST, _o) AS s FROM vals GROUP BY date),"
+    " proj AS (SELECT days.date, round_even(coalesce(wd.m, CASE WHEN tot.s > 0 THEN tot.m ELSE 0.0 END)"
+    " * 100.0::DOUBLE, 0) / 100.0::DOUBLE AS predicted,"
+    " coalesce(upper(tags.s[1]) || tags.s[2:], 'Extrapolated') AS type"
+    " FROM days CROSS JOIN tot LEFT JOIN wd ON isodow(days.date) = wd.dw LEFT JOIN tags ON tags.date = days.date"
+    " WHERE tot.n > 0)"
+)
+
+SEVEN_DAY_PROJECTION_SQL = _ACCEPTED_WITH_ORDER + " SELECT * FROM proj ORDER BY date"
+
+PROJECTION_KPIS_SQL = (
+    _ACCEPTED_WITH_ORDER
+    + " SELECT sum(predicted) AS total, avg(predicted) AS daily_mean,"
+    " first(date ORDER BY predicted DESC, date) AS peak_date, max(predicted) AS peak_value FROM proj"
+    " HAVING count(*) > 0"
+)
+
+INGEST_RETAIL_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE NOT ({bad})) AS rows_landed,"
+    f" count(*) FILTER (WHERE {bad}) AS rows_quarantined FROM {name}"
+    for name, bad in [
+        ("sales_history", "store_id IS NULL OR product_id IS NULL"),
+        ("promotions", "store_id IS NULL OR product_id IS NULL"),
+        ("products", "product_id IS NULL"),
+        ("stores", "store_id IS NULL"),
+        ("weather", "date IS NULL OR city IS NULL"),
+        ("events_calendar", "date IS NULL OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+         " OR try_strptime(date, '%Y-%m-%d') IS NULL"),
+        ("feature_store", "store_id IS NULL OR product_id IS NULL"),
+        ("web_traffic_signals", "store_id IS NULL OR product_id IS NULL"),
+        ("store_capacity", "store_id IS NULL OR product_id IS NULL"),
+        ("supplier_lead_times", "store_id IS NULL OR product_id IS NULL"),
+        ("demand_volatility", "store_id IS NULL OR product_id IS NULL"),
+        ("reviewer_edits", "store_id IS NULL OR product_id IS NULL"),
+    ]
+)
