@@ -8,6 +8,8 @@ plan runs once per run and later steps never depend on its lineage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,9 @@ def stand_in_scored(tables: dict, rules: RuleConfig = DEFAULT_RULES, discount_un
     return score_panel(predicted, bias_from_log(tables.get("reviewer_edits")), rules)
 
 
-OUTPUT_TABLES = ("full", "dashboard", "forecast", "alerts")
+OUTPUT_TABLES = ("full", "dashboard", "forecast", "alerts", "summary")
+
+log = logging.getLogger(__name__)
 
 
 def write_outputs(spark: SparkSession, scored: DataFrame, out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -84,7 +88,8 @@ def write_outputs(spark: SparkSession, scored: DataFrame, out_dir: str, fmt: str
 
     The full table is written from the scoring plan; the three narrow tables
     are projections and a filter of the written full table.  Every table is
-    written with its schema even when it has no rows.
+    written with its schema even when it has no rows.  A one-row run summary
+    (rows, stockout risks, overstock risks) is written beside them and logged.
     """
     base = out_dir.rstrip("/")
 
@@ -102,6 +107,12 @@ def write_outputs(spark: SparkSession, scored: DataFrame, out_dir: str, fmt: str
     out["dashboard"] = _write(dashboard(full), "dashboard")
     out["forecast"] = _write(forecast(full), "forecast")
     out["alerts"] = _write(explain.select_alerts(dashboard(full)), "alerts")
+    out["summary"] = _write(run_summary(out["dashboard"]), "summary")
+    summary = out["summary"].first()
+    log.info(
+        "run written to %s: %d rows, %d stockout risks, %d overstock risks",
+        base, summary["rows"], summary["stockout_risks"], summary["overstock_risks"],
+    )
     return out
 
 

@@ -18,6 +18,9 @@ from shelfcast.sources.schemas import RETAIL_TABLES, SCHEMAS
 
 ORDER_COL = "_ord"
 
+# Other file names under which a table may be delivered.
+ALIASES = {"events_calendar": ["ws_events_calendar"]}
+
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
@@ -40,6 +43,13 @@ def _arrival_order(df: DataFrame, fmt: str) -> Column:
     )
 
 
+def _canonical(name: str) -> str:
+    for canonical, others in ALIASES.items():
+        if name in others:
+            return canonical
+    return name
+
+
 def _parse_text(col: Column, data_type) -> Column:
     """Text to a declared type; integers also accept integral decimals such as ``5.0``."""
     if isinstance(data_type, (T.IntegerType, T.LongType)):
@@ -71,7 +81,7 @@ def read_table(
     by column name, since an explicit CSV schema binds by position.  A
     missing table gives a typed empty frame when ``missing_ok``.
     """
-    schema = SCHEMAS[name]
+    schema = SCHEMAS[_canonical(name)]
     path = table_path(root, name, fmt)
     try:
         if fmt == "parquet":
@@ -99,7 +109,7 @@ def read_table(
         return df
     except AnalysisException as exc:
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
-            return empty_table(spark, name, with_order)
+            return empty_table(spark, _canonical(name), with_order)
         raise
 
 
@@ -117,10 +127,14 @@ def load_catalog(
     """
     out: dict[str, DataFrame | None] = {}
     for name in names or RETAIL_TABLES:
-        try:
-            out[name] = read_table(spark, root, name, with_order=with_order, fmt=fmt, missing_ok=False)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            out[name] = None
+        out[name] = None
+        for stored_as in [name] + ALIASES.get(name, []):
+            try:
+                df = read_table(spark, root, stored_as, with_order=with_order, fmt=fmt, missing_ok=False)
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
+                continue
+            out[name] = df
+            break
     return out
