@@ -213,9 +213,9 @@ def review_progress(queue: DataFrame) -> DataFrame:
 def review_page(queue: DataFrame, page: int, size: int = 15) -> DataFrame:
     """One page of the ordered queue with 1-based row numbers; an out-of-range page falls back to 0.
 
-    Row numbers come from a global sort (a range-partitioned sort, then
-    ``zipWithIndex``-free offsets per partition via ``row_number`` over the
-    sorted order), and only the requested rows are kept.
+    The page is taken with a top-k sort bounded by the end of the page (each
+    task keeps at most ``(page + 1) x size`` rows), and row numbers are
+    assigned over those few rows only.
     """
     n = queue.count()
     pages = max(1, -(-n // size))
