@@ -5,7 +5,7 @@ import io
 
 from compare import data_root
 
-from shelfcast.plans import report_jobs, scoring_jobs
+from shelfcast.plans import report_jobs, review_jobs, scoring_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -36,3 +36,10 @@ def test_report_scans_are_pruned(spark):
 def test_scope_filter_reaches_the_scan(spark):
     text = plan_text(report_jobs.filter_report_scope(spark, data_root("sf0.001")))
     assert "PushedFilters" in text and "GreaterThanOrEqual(date" in text
+
+
+def test_top_lists_never_sort_everything_into_one_task(spark):
+    root = data_root("sf0.001")
+    assert "WindowGroupLimit" in plan_text(report_jobs.alert_details(spark, root))
+    assert "TakeOrderedAndProject" in plan_text(report_jobs.top_products_by_demand(spark, root))
+    assert "TakeOrderedAndProject" in plan_text(review_jobs.review_page(spark, root))
