@@ -1,7 +1,8 @@
 """Explanation labels, risk classes and alert selection.
 
-Labels are built with ``array`` / ``array_compact`` / ``array_join`` so the
-whole explanation stays a JVM expression; no Python runs per row.
+Labels are joined with ``concat_ws``, which skips the labels that do not
+apply, so the whole explanation stays one JVM expression; no Python runs per
+row.
 """
 
 from __future__ import annotations
@@ -54,20 +55,19 @@ def reason_labels(df: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Column:
         )
         .when(_num(df, "promo_flag") == 1, F.lit(PROMO))
     )
-    labels = F.array_compact(
-        F.array(
-            trend,
-            event,
-            promo,
-            F.when(_num(df, "is_weekend") == 1, F.lit(WEEKEND)),
-            F.when(_num(df, "is_rainy") == 1, F.lit(RAIN)),
-            F.when(_num(df, "stockout_flag") == 1, F.lit(STOCKOUT)),
-            F.when(_num(df, "volatility_score") > F.lit(rules.high_volatility_threshold), F.lit(VOLATILE)),
-            F.when(_num(df, "add_to_cart_count") > F.lit(rules.high_online_interest_carts), F.lit(ONLINE)),
-            F.when(_num(df, "tariff_risk_flag") == 1, F.lit(TARIFF)),
-        )
+    text = F.concat_ws(
+        ", ",
+        trend,
+        event,
+        promo,
+        F.when(_num(df, "is_weekend") == 1, F.lit(WEEKEND)),
+        F.when(_num(df, "is_rainy") == 1, F.lit(RAIN)),
+        F.when(_num(df, "stockout_flag") == 1, F.lit(STOCKOUT)),
+        F.when(_num(df, "volatility_score") > F.lit(rules.high_volatility_threshold), F.lit(VOLATILE)),
+        F.when(_num(df, "add_to_cart_count") > F.lit(rules.high_online_interest_carts), F.lit(ONLINE)),
+        F.when(_num(df, "tariff_risk_flag") == 1, F.lit(TARIFF)),
     )
-    return F.when(F.size(labels) == 0, F.lit(NORMAL)).otherwise(F.array_join(labels, ", "))
+    return F.when(text == F.lit(""), F.lit(NORMAL)).otherwise(text)
 
 
 def reason_flags(df: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:

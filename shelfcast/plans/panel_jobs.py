@@ -27,7 +27,7 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> dict:
-    full = memo.shared(spark, root, "catalog", lambda: load_catalog(spark, root))
+    full = memo.catalog(spark, root, lambda: load_catalog(spark, root))
     return {n: full[n] for n in names} if names else full
 
 

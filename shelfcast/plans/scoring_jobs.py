@@ -28,7 +28,7 @@ def run_folder(spark: SparkSession, root: str, kind: str) -> str:
 
 
 def _tables(spark: SparkSession, root: str) -> dict:
-    return memo.shared(spark, root, "catalog", lambda: load_catalog(spark, root))
+    return memo.catalog(spark, root, lambda: load_catalog(spark, root))
 
 
 def _predicted(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,7 @@ def city_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     weekend flag feed the stand-in prediction and the stockout, promotion and
     weekend rules; risk is classed as in the full run.
     """
-    t = load_catalog(spark, root, names=["sales_history", "promotions", "stores"])
+    t = _tables(spark, root)
     df = joins.join_promotions(t["sales_history"].drop("_ord"), t["promotions"])
     df = clean.normalize_discount(df)
     df = joins.join_store_city(df, t["stores"])
