@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_RULES, RuleConfig
 from shelfcast.operators import clean, features, joins
-from shelfcast.operators.dedup import dedup_signal
-from shelfcast.sources.schemas import FEATURES, KEY
+from shelfcast.operators.dedup import dedup_signal, first_per_key
+from shelfcast.sources.schemas import FEATURES, KEY, PAIR
 from shelfcast.sources.tables import ORDER_COL
 
 PANEL_COLUMNS = [
@@ -66,42 +66,99 @@ def _get(tables: dict, name: str) -> DataFrame | None:
     return tables.get(name)
 
 
+# Reduced side tables: name -> (join keys, columns it adds).
+SIDE_LAYOUT = {
+    "feature_store": (KEY, ["feature_store_score"]),
+    "price_history": (KEY, ["price_index"]),
+    "web_traffic_signals": (KEY, ["web_signal_score"]),
+    "promotions": (KEY, ["discount_pct", "display_flag", "promo_type"]),
+    "stores": (["store_id"], ["city"]),
+    "events_calendar": (["date", "city"], ["event_name", "impact_score"]),
+    "weather": (["date", "city"], joins.WEATHER_COLUMNS),
+    "products": (["product_id"], joins.PRODUCT_COLUMNS),
+    "store_capacity": (PAIR, ["safety_stock_days", "reorder_point"]),
+    "supplier_lead_times": (PAIR, ["avg_lead_time_days", "tariff_risk_flag"]),
+    "demand_volatility": (PAIR, ["volatility_score"]),
+    "realtime_signals": (KEY, ["signal_strength"]),
+}
+
+
+def reduce_side_tables(tables: dict, rules: RuleConfig = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """Every present side table reduced to one row per join key, ready to join.
+
+    Only tables present in ``tables`` appear.  A stream or a repeated run can
+    reduce (and write) these once and pass them to ``join_side_tables``, so
+    each batch joins small keyed tables instead of re-reducing the raw ones.
+    """
+    reducers = {
+        "feature_store": lambda t: dedup_signal(t, "feature_store_score", KEY),
+        "price_history": lambda t: dedup_signal(t, "price_index", KEY),
+        "web_traffic_signals": lambda t: dedup_signal(t, "web_signal_score", KEY),
+        "promotions": lambda t: first_per_key(t, KEY, SIDE_LAYOUT["promotions"][1]),
+        "stores": joins.store_city,
+        "events_calendar": joins.event_impacts,
+        "weather": lambda t: first_per_key(t, ["date", "city"], joins.WEATHER_COLUMNS),
+        "products": lambda t: first_per_key(t, ["product_id"], joins.PRODUCT_COLUMNS),
+        "store_capacity": lambda t: joins.capacity_profile(t, rules),
+        "supplier_lead_times": lambda t: joins.supplier_profile(t, rules),
+        "demand_volatility": lambda t: joins.volatility_profile(t, rules),
+        "realtime_signals": lambda t: dedup_signal(t, "signal_strength", KEY),
+    }
+    out = {}
+    for name, reduce in reducers.items():
+        table = _get(tables, name)
+        if table is not None:
+            keys, cols = SIDE_LAYOUT[name]
+            out[name] = reduce(table).select(*keys, *cols)
+    return out
+
+
 def join_side_tables(
     sales: DataFrame,
     tables: dict,
     rules: RuleConfig = DEFAULT_RULES,
     discount_unit: str = "auto",
+    sides: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Sales rows with every side table attached (before derived columns and the fill)."""
-    df = joins.join_daily_signals(
-        sales,
-        _get(tables, "feature_store"),
-        _get(tables, "web_traffic_signals"),
-        _get(tables, "price_history"),
-    )
-    promotions = _get(tables, "promotions")
-    if promotions is not None:
-        df = joins.join_promotions(df, promotions)
+    """Sales rows with every side table attached (before derived columns and the fill).
+
+    ``sides`` are side tables already reduced by ``reduce_side_tables``;
+    without them the raw tables in ``tables`` are reduced here.  A side table
+    that is absent gets its documented default instead of a join.
+    """
+    if sides is None:
+        sides = reduce_side_tables(tables, rules)
+
+    def attach(df: DataFrame, name: str) -> DataFrame:
+        return df.join(sides[name], on=list(SIDE_LAYOUT[name][0]), how="left")
+
+    df = sales
+    for name in ("feature_store", "price_history", "web_traffic_signals", "promotions"):
+        if name in sides:
+            df = attach(df, name)
     df = clean.normalize_discount(df, unit=discount_unit, rules=rules)
-    df = joins.join_store_city(df, tables["stores"])
-    events = _get(tables, "events_calendar")
-    if events is not None:
-        df = joins.join_events(df, events)
+    df = attach(df, "stores")
+    if "events_calendar" in sides:
+        df = attach(df, "events_calendar")
+        df = df.withColumn("event_flag", F.coalesce((F.col("impact_score") > 0).cast("int"), F.lit(0)))
     else:
         df = df.withColumn("event_flag", F.lit(0))
-    weather = _get(tables, "weather")
-    if weather is not None:
-        df = joins.join_weather(df, weather)
-    products = _get(tables, "products")
-    if products is not None:
-        df = joins.join_products(df, products)
+    for name in ("weather", "products"):
+        if name in sides:
+            df = attach(df, name)
     df = features.derive_prices(df)
-    df = joins.join_capacity(df, _get(tables, "store_capacity"), rules)
-    df = joins.join_supplier(df, _get(tables, "supplier_lead_times"), rules)
-    df = joins.join_volatility(df, _get(tables, "demand_volatility"), rules)
-    realtime = _get(tables, "realtime_signals")
-    if realtime is not None:
-        df = df.join(dedup_signal(realtime, "signal_strength", KEY), on=KEY, how="left")
+    if "store_capacity" in sides:
+        df = attach(df, "store_capacity")
+    else:
+        df = df.withColumns({"safety_stock_days": F.lit(7.0), "reorder_point": F.lit(14.0)})
+    if "supplier_lead_times" in sides:
+        df = attach(df, "supplier_lead_times")
+    else:
+        lead = F.col("lead_time_days") if "lead_time_days" in df.columns else F.lit(7)
+        df = df.withColumns({"avg_lead_time_days": lead.cast("double"), "tariff_risk_flag": F.lit(0)})
+    for name in ("demand_volatility", "realtime_signals"):
+        if name in sides:
+            df = attach(df, name)
     return df
 
 
@@ -112,6 +169,7 @@ def build_daily_panel(
     keep_order: bool = False,
     fill: bool = True,
     keep_label: bool = False,
+    sides: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One wide row per sales row, with joined, derived and filled columns.
 
@@ -125,7 +183,7 @@ def build_daily_panel(
         keep_order = False
     if not keep_order and ORDER_COL in sales.columns:
         sales = sales.drop(ORDER_COL)
-    df = join_side_tables(sales, tables, rules, discount_unit)
+    df = join_side_tables(sales, tables, rules, discount_unit, sides)
     df = features.proxy_lags(df)
     df = features.web_metrics(df)
     if keep_label:

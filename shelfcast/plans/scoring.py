@@ -30,9 +30,14 @@ def stand_in_prediction(df: DataFrame) -> DataFrame:
     return df.withColumn("predicted_units", F.coalesce(F.greatest(raw, F.lit(0.0)), F.lit(0.0)))
 
 
-def wide_rows(tables: dict, rules: RuleConfig = DEFAULT_RULES, discount_unit: str = "auto") -> DataFrame:
+def wide_rows(
+    tables: dict,
+    rules: RuleConfig = DEFAULT_RULES,
+    discount_unit: str = "auto",
+    sides: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Panel rows with every derived feature column, ready for a prediction."""
-    return add_feature_columns(build_daily_panel(tables, rules, discount_unit), rules)
+    return add_feature_columns(build_daily_panel(tables, rules, discount_unit, sides=sides), rules)
 
 
 def bias_from_log(review_log: DataFrame | None) -> DataFrame | None:
