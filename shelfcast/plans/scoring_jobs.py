@@ -7,7 +7,9 @@ report on top, is exactly reproducible from the raw tables.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,23 @@ from shelfcast.sources.schemas import KEY
 from shelfcast.sources.tables import load_catalog, read_table
 
 
+@functools.cache
+def _code_version() -> str:
+    """A digest of this package's source, so outputs of a changed library are never reused."""
+    package = pathlib.Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def run_folder(spark: SparkSession, root: str, kind: str) -> str:
-    """A stable output folder for runs over ``root``: a rerun replaces the previous run."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    """A stable output folder for runs over ``root`` with this library version.
+
+    A rerun replaces (or, for streams, resumes) the previous run; a changed
+    input folder or library version gets a folder of its own.
+    """
+    tag = hashlib.sha1((root.rstrip("/") + "|" + _code_version()).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/shelfcast/{kind}/{tag}"
 
 
