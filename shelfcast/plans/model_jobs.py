@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,20 @@ def _model_folder(spark: SparkSession, root: str, tag: str, cfg: ModelConfig) ->
     return f"{run_folder(spark, root, 'models')}/{tag}-{_fingerprint(spark, root, tag, cfg)}"
 
 
+_FIT_LOCK = threading.Lock()
+
+
 def demand_model(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_MODEL) -> training.TrainedModel:
-    """The demand model of these inputs: loaded when already saved, else fitted and saved."""
+    """The demand model of these inputs: loaded when already saved, else fitted and saved.
+
+    Jobs running in parallel threads of one application wait for a single
+    fit instead of fitting the same model twice.
+    """
+    with _FIT_LOCK:
+        return _demand_model(spark, root, cfg)
+
+
+def _demand_model(spark: SparkSession, root: str, cfg: ModelConfig) -> training.TrainedModel:
     folder = _model_folder(spark, root, "demand", cfg)
     try:
         model = model_ops.load_model(f"{folder}/model")
