@@ -107,3 +107,16 @@ def test_split_share(spark):
     df = spark.range(0, 20000).withColumnRenamed("id", "_ord")
     share = model_ops.split_rows(df, 0.2, 42).filter(F.col("split") == "test").count() / 20000
     assert abs(share - 0.2) < 0.01
+
+
+def test_prereduced_side_tables_give_the_same_panel(spark, scratch):
+    from shelfcast.plans.panel import build_daily_panel, reduce_side_tables
+
+    t = load_catalog(spark, data_root("sf0.001"))
+    sides = {}
+    for name, reduced in reduce_side_tables(t).items():
+        reduced.write.parquet(f"{scratch}/{name}")
+        sides[name] = spark.read.parquet(f"{scratch}/{name}")
+    direct = rows_of_spark(build_daily_panel(t))
+    prepared = rows_of_spark(build_daily_panel(t, sides=sides))
+    assert diff(direct, prepared) is None
