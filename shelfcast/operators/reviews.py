@@ -9,6 +9,7 @@ decision with an older time never replaces a newer one.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
@@ -64,6 +65,7 @@ def latest_reviews(log: DataFrame) -> DataFrame:
 
 
 BATCH_COL = "batch_id"
+_VERSION = re.compile(r"/version=(\d+)/")
 
 
 def _merge_order():
@@ -89,13 +91,18 @@ def upsert_reviews(current: DataFrame | None, decisions: DataFrame) -> DataFrame
 
 
 def latest_version(spark, base: str, below: int) -> int | None:
-    """The newest version of the current table under ``base`` that is older than ``below``."""
+    """The newest version of the current table under ``base`` that is older than ``below``.
+
+    Versions are read from the file listing of ``base/current`` (folder
+    names ``version=N``), so no job scans the stored decisions.
+    """
     try:
-        versions = spark.read.parquet(f"{base}/current").select("version").distinct()
-        found = versions.filter(F.col("version") < below).agg(F.max("version")).first()[0]
+        files = spark.read.parquet(f"{base}/current").inputFiles()
     except AnalysisException:
         return None
-    return None if found is None else int(found)
+    found = {int(m.group(1)) for f in files if (m := _VERSION.search(f))}
+    older = [v for v in found if v < below]
+    return max(older) if older else None
 
 
 def upsert_batch(
