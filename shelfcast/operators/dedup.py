@@ -1,9 +1,10 @@
 """Keyed reductions: first arrival per key and latest decision per key.
 
-Both are hash aggregates (``min_by`` / ``max_by`` over an ordering column),
-so Spark combines map-side before the shuffle: a key that holds a large share
-of the rows is reduced to one row per task before it moves, and no group is
-ever collected into one place.
+Both are ``min_by`` / ``max_by`` aggregates over an ordering column: hash
+aggregates when the kept values are fixed-width, sort-based aggregates when
+they include text.  Either way Spark combines map-side before the shuffle,
+so a key that holds a large share of the rows is reduced to one row per task
+before it moves, and no group is ever collected into one place.
 """
 
 from __future__ import annotations
