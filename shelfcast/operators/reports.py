@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shelfcast.functions.text import contains_any, truthy
+from shelfcast.session import work_dir
 
 DEMAND_PREFERENCE = ["adjusted_demand", "predicted_units", "units_sold"]
 
@@ -319,6 +320,7 @@ def critical_alert_digest(alerts: DataFrame, top: int = 20) -> DataFrame:
     of running the scoring plan behind ``alerts`` twice.
     """
     cols = ["date", "store_id", "product_id", "city", "inventory_on_hand", "adjusted_demand", "reason_flags"]
+    work_dir(alerts.sparkSession)
     crit = is_critical(alerts).select(*cols).checkpoint(eager=True)
     return digest_of(crit, top)
 

@@ -41,12 +41,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, models and checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the session is
+    Also makes sure ``DataFrame.checkpoint`` has a folder to write to.  Read
+    from ``spark.checkpoint.dir``.  When it is unset and the session is
     local, a fresh private folder is made and registered as the checkpoint
     folder; a cluster session without the setting is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
