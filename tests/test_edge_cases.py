@@ -197,3 +197,33 @@ def test_null_keys_never_match(spark):
                          feature_store=[dict(K, date=None, value=0.9)])
     row = build_daily_panel(cat).collect()[0]
     assert row["feature_store_score"] == 0.0
+
+
+def test_mean_reduced_capacity_profile(spark):
+    cap = table(spark, "store_capacity", [
+        dict(K, value=0.2), dict(K, value=0.9), dict(K, date=dt.date(2024, 1, 7), value=0.4),
+    ])
+    row = joins.capacity_profile(cap, reduce="mean").collect()[0]
+    # First score per day (0.2 and 0.4), then their mean 0.3: round(29 x 0.3 + 1) = 10.
+    assert row["capacity_score"] == pytest.approx(0.3)
+    assert row["safety_stock_days"] == 10.0 and row["reorder_point"] == 20.0
+
+
+def test_later_batch_wins_equal_review_times(spark, scratch):
+    # Made-up review decisions for the test.
+    same = dt.datetime(2024, 1, 2, 8, 0)
+    first = table(spark, "reviewer_edits", [dict(K, adjusted_units=1.0, status="edited", reviewed_at=same)])
+    second = table(spark, "reviewer_edits", [dict(K, adjusted_units=2.0, status="edited", reviewed_at=same)])
+    reviews.upsert_batch(spark, first, 0, scratch)
+    current = reviews.upsert_batch(spark, second, 1, scratch).collect()
+    assert len(current) == 1 and current[0]["adjusted_units"] == 2.0
+
+
+def test_outputs_written_as_csv_keep_their_schema(spark, scratch):
+    from shelfcast.plans import scoring
+
+    scored = scoring.stand_in_scored(worked_catalog(spark))
+    out = scoring.write_outputs(spark, scored, scratch, fmt="csv")
+    assert out["dashboard"].count() == 1
+    assert out["alerts"].columns == out["dashboard"].columns
+    assert out["summary"].first()["rows"] == 1
