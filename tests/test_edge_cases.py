@@ -227,3 +227,25 @@ def test_outputs_written_as_csv_keep_their_schema(spark, scratch):
     assert out["dashboard"].count() == 1
     assert out["alerts"].columns == out["dashboard"].columns
     assert out["summary"].first()["rows"] == 1
+
+
+def test_projection_values_and_tags(spark):
+    # Made-up accepted decisions for the test: two on Friday 2024-12-27, one on a Monday.
+    fri, mon = dt.date(2024, 12, 27), dt.date(2024, 12, 23)
+    rows = [
+        dict(date=fri, store_id=1, product_id=1, predicted_units=4.0, adjusted_units=None, status="edited",
+             reviewed_at=dt.datetime(2024, 12, 27, 12)),
+        dict(date=fri, store_id=2, product_id=1, predicted_units=6.0, adjusted_units=None, status="approved",
+             reviewed_at=dt.datetime(2024, 12, 27, 9)),
+        dict(date=mon, store_id=1, product_id=1, predicted_units=2.0, adjusted_units=None, status="approved",
+             reviewed_at=None),
+    ]
+    accepted = table(spark, "reviewer_edits", rows)
+    out = {r["date"]: r for r in reviews.seven_day_projection(accepted, fri).collect()}
+    assert len(out) == 7
+    # Adjusted units are null on every row, so predicted units are projected.
+    assert out[fri]["predicted"] == 5.0 and out[fri]["type"] == "Approved"
+    assert out[dt.date(2024, 12, 30)]["predicted"] == 2.0
+    assert out[dt.date(2024, 12, 28)]["predicted"] == 4.0 and out[dt.date(2024, 12, 28)]["type"] == "Extrapolated"
+    kpis = reviews.projection_kpis(reviews.seven_day_projection(accepted, fri)).collect()[0]
+    assert kpis["peak_date"] == fri and kpis["peak_value"] == 5.0
