@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from builders import table, worked_catalog, with_prediction
+from pyspark.sql import functions as F
 
 from shelfcast.operators import clean, explain, features, feedback, joins, reports, reviews
 from shelfcast.operators import model as model_ops
@@ -249,3 +250,30 @@ def test_projection_values_and_tags(spark):
     assert out[dt.date(2024, 12, 28)]["predicted"] == 4.0 and out[dt.date(2024, 12, 28)]["type"] == "Extrapolated"
     kpis = reviews.projection_kpis(reviews.seven_day_projection(accepted, fri)).collect()[0]
     assert kpis["peak_date"] == fri and kpis["peak_value"] == 5.0
+
+
+def test_report_scope_filters(spark):
+    rows = [(dt.date(2024, 1, 1), "A", 1, 1), (dt.date(2024, 4, 1), "A", 1, 1), (None, "A", 1, 1), (dt.date(2024, 2, 1), "B", 2, 1)]
+    df = spark.createDataFrame(rows, "date date, city string, store_id bigint, product_id bigint")
+    assert reports.filter_scope(df).count() == 4
+    assert reports.filter_scope(df, city="A", date_range=("2024-01-01", "2024-03-31")).count() == 1
+    assert reports.filter_scope(df.drop("city"), city="A").count() == 4
+
+
+def test_promo_flag_fallbacks(spark):
+    def flags(df):
+        return [r["promo_flag"] for r in reports.infer_promo_event_flags(df).orderBy("k").collect()]
+
+    base = spark.createDataFrame([(1, "Promotion Active"), (2, "Weekend Effect")], "k int, reason_flags string")
+    assert flags(base) == [1, 0]
+    assert flags(base.withColumn("discount_pct", F.lit(0.0))) == [0, 0]
+    assert flags(base.withColumn("display_flag", F.lit("yes"))) == [1, 1]
+    events = reports.infer_promo_event_flags(base).orderBy("k").collect()
+    assert [r["event_flag"] for r in events] == [0, 0]
+
+
+def test_alert_kinds_fall_back_to_stockout_flag(spark):
+    df = spark.createDataFrame([("c", 1, "false"), ("c", 0, "true"), ("d", 0, "no")],
+                               "city string, stockout_flag int, overstock_risk string")
+    r = reports.alert_breakdown(df).collect()[0]
+    assert (r["stockouts"], r["overstocks"], r["cities"]) == (1, 1, 1)
