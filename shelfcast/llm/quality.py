@@ -191,7 +191,8 @@ def base_failed(min_words: int = 50, repeat_percent: int = 50) -> Column:
 
 def kept_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are probably good."""
-    return judge_quality(measure_quality(docs)).filter("quality.kept").select(*columns_of(docs))
+    measured = measure_quality(docs).checkpoint()  # measured once, for the estimation and for the decision
+    return judge_quality(measured).filter("quality.kept").select(*columns_of(docs))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
