@@ -28,12 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import columns_of, free_prefix, read_table
+from shelfcast.llm.text import columns_of, free_prefix, hash_filter, passes, read_table
 
 LENGTH = 200  # bytes of a repeat
 GRAM = 32  # bytes of an anchor
 PIECE = 1 << 20  # bytes looked at together
-FILTER_BITS = 1 << 25  # of the anchor filter that every task gets, whatever the corpus size
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -131,16 +130,6 @@ def repeated_windows(parts: list[bytes]) -> list[np.ndarray]:
     return [np.flatnonzero(found[end - size : end]) for end, size in zip(ends, sizes)]
 
 
-def _bits(anchors: DataFrame) -> np.ndarray:
-    """A filter of ``FILTER_BITS`` bits that holds every hash in the column ``h``."""
-    slot = F.pmod("h", F.lit(FILTER_BITS))
-    words = anchors.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(h, {FILTER_BITS}) % 64 as int))")).alias("bits"))
-    found = words.toArrow()  # at most one row per 64 bits
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return out
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(id, t, spans)`` for the rows of ``(id, t, text)`` that hold repeats.
 
@@ -163,15 +152,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     anchors = kinds.groupBy("h").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("places")).filter("places > 1")
     kinds = kinds.join(anchors, "h").select("h", "c", "copies", "kinds").checkpoint()
     mixed = kinds.filter("kinds > 1")
-    wanted = docs.sparkSession.sparkContext.broadcast(_bits(mixed))
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(mixed, "h"))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch["text"]:
                 body = (text.as_py() or "").encode()
                 for h, c, first, n in stretches(body):
-                    slot = h % FILTER_BITS
-                    keep = np.flatnonzero((wanted.value[slot >> 6] >> (slot & 63)) & 1)
+                    keep = np.flatnonzero(passes(wanted.value, h))
                     if len(keep):
                         parts = [body[a : a + b + LENGTH - 1] for a, b in zip(first[keep], n[keep])]
                         yield pa.RecordBatch.from_arrays([pa.array(h[keep]), pa.array(c[keep]), pa.array(parts, pa.binary())], ["h", "c", "part"])

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import work_dir
+
 # A word is a maximal run of characters other than ASCII white space.
 WORD_BREAK = "[ \\t-\\r]+"
 
+FILTER_BITS = 1 << 25  # 4 MB
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``root``."""
@@ -33,8 +40,23 @@ def columns_of(df: DataFrame) -> list[Column]:
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for written intermediate tables, in the session's shared checkpoint folder."""
-    import uuid
+    return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
-    from shelfcast.session import work_dir
 
-    return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+def hash_filter(df: DataFrame, column: str) -> np.ndarray:
+    """A filter of ``FILTER_BITS`` bits, whatever the size of ``df``, that lets every 64-bit hash in ``column`` pass.
+
+    Others pass now and then, so it only saves work and never decides.
+    """
+    slot = F.pmod(column, F.lit(FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")
+    words = df.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out
+
+
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` a ``hash_filter`` lets pass."""
+    slot = hashes % FILTER_BITS
+    return ((bits[slot >> 6] >> (slot & 63)) & 1).astype(bool)
