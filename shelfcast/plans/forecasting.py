@@ -58,8 +58,7 @@ def _week_metrics(scored: DataFrame, cut) -> DataFrame:
 def time_holdout(spark: SparkSession, tables: dict, work: str, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Per hold-out week: rows scored and MAE / RMSE / MAPE of the model fitted before the cut."""
     rows = training.labelled_rows(tables).filter(F.col("date").isNotNull())
-    labelled_sales = tables["sales_history"].filter(F.col("units_sold").isNotNull())
-    last = labelled_sales.agg(F.max("date")).first()[0]
+    last = tables["sales_history"].agg(F.max("date")).first()[0]
     if last is None:
         return spark.createDataFrame([], "week_start date, n_rows bigint, mae double, rmse double, mape double")
     cut = last - dt.timedelta(days=HOLDOUT_DAYS - 1)
@@ -160,7 +159,7 @@ def next_week_rows(tables: dict) -> tuple[DataFrame, DataFrame, object, int]:
     daily = daily_units(tables["sales_history"]).withColumnRenamed("units_sold", "units")
     stats = daily.agg(F.max("date"), F.count("units")).first()
     last, labelled = stats[0], stats[1]
-    pairs = daily.select(*PAIR).distinct()
+    pairs = tables["sales_history"].select(*PAIR).distinct()  # also those seen only on rows without a date
     future = pairs.select(
         *PAIR,
         F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), HORIZON_DAYS))).alias("date"),

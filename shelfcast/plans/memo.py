@@ -14,6 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from shelfcast.sources.tables import empty_table
+
 _PLANS: OrderedDict = OrderedDict()
 _LIMIT = 64
 
@@ -31,28 +33,18 @@ def shared(spark: SparkSession, root: str, name: str, build: Callable[[], object
     return value
 
 
-def spread_small_input(df):
-    """Spread an input read as fewer partitions than the session has cores over all cores.
-
-    A small table stored as one file with one row group is read by a single
-    task, which then runs every join and expression of the plan alone.  A
-    round-robin repartition of such an input costs little and lets every core
-    work; an input that already has enough splits is returned unchanged, so
-    large tables never pay an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+# Tables whose columns the panel always has: a missing one joins as an empty table.
+CORE_SIDES = ("stores", "products", "promotions", "weather", "events_calendar")
 
 
 def catalog(spark: SparkSession, root: str, load: Callable[[], dict]) -> dict:
-    """The tables of ``root`` for this session, with the sales fact spread over all cores."""
+    """The tables of ``root`` for this session."""
 
     def build():
         tables = dict(load())
-        if tables.get("sales_history") is not None:
-            tables["sales_history"] = spread_small_input(tables["sales_history"])
+        for name in CORE_SIDES:
+            if tables.get(name) is None:
+                tables[name] = empty_table(spark, name, with_order=True)
         return tables
 
     return shared(spark, root, "catalog", build)

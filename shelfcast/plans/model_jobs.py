@@ -10,36 +10,28 @@ settings gives a new fingerprint and a fresh fit.
 from __future__ import annotations
 
 import hashlib
-import json
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfcast.config import DEFAULT_MODEL, DEFAULT_RULES, ModelConfig
 from shelfcast.operators import model as model_ops
 from shelfcast.plans import forecasting, scoring, training
 from shelfcast.plans.panel import build_feature_matrix as _feature_matrix
-from shelfcast.plans.scoring_jobs import run_folder
-from shelfcast.sources.schemas import KEY, RETAIL_TABLES
-from shelfcast.sources.tables import load_catalog, read_table, table_path
+from shelfcast.plans.scoring_jobs import all_tables, run_folder
+from shelfcast.sources.schemas import KEY
+from shelfcast.sources.tables import input_files, read_table
 
 
 def _fingerprint(spark: SparkSession, root: str, tag: str, cfg: ModelConfig) -> str:
     """Hash of the input file listing and the settings.
 
-    The listing comes from the file index, with no job over the data.  Files
-    written by a job carry unique names, so new or rewritten inputs change
-    the fingerprint.
+    Files are told apart by path, size and modification time; their contents
+    are not read.
     """
     parts = [tag, repr(cfg), repr(DEFAULT_RULES)]
-    for name in RETAIL_TABLES:
-        try:
-            files = spark.read.parquet(table_path(root, name)).inputFiles()
-        except AnalysisException:
-            files = []
-        parts.append(name + ":" + json.dumps(sorted(files)))
+    parts += input_files(spark, root)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -71,7 +63,7 @@ def _demand_model(spark: SparkSession, root: str, cfg: ModelConfig) -> training.
         text = str(exc).lower()
         if "does not exist" not in text and "path_not_found" not in text:
             raise
-    trained = training.train_demand_model(spark, load_catalog(spark, root), folder, cfg)
+    trained = training.train_demand_model(spark, all_tables(spark, root), folder, cfg)
     trained.metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
     trained.metrics = spark.read.parquet(f"{folder}/metrics")
     return trained
@@ -85,7 +77,7 @@ def sample_training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Labelled feature rows assigned to train (80%) or test (20%) by a seeded hash."""
-    rows = training.labelled_rows(load_catalog(spark, root))
+    rows = training.labelled_rows(all_tables(spark, root))
     split = model_ops.split_rows(rows, DEFAULT_MODEL.test_fraction, DEFAULT_MODEL.seed)
     return split.select(*KEY, F.col("label").cast("long").alias("units_sold"), "split")
 
@@ -110,7 +102,7 @@ def feature_importance_top15(spark: SparkSession, root: str) -> DataFrame:
 def predict_demand(spark: SparkSession, root: str) -> DataFrame:
     """Every feature row scored by the demand model, clipped at 0."""
     model = demand_model(spark, root).model
-    fm = _feature_matrix(load_catalog(spark, root))
+    fm = _feature_matrix(all_tables(spark, root))
     return model_ops.predict(model, fm).select(*KEY, "predicted_units")
 
 
@@ -118,13 +110,13 @@ def score_from_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows scored by the model loaded from its saved folder, without refitting."""
     saved = demand_model(spark, root).path
     model = model_ops.load_model(saved)
-    fm = _feature_matrix(load_catalog(spark, root))
+    fm = _feature_matrix(all_tables(spark, root))
     return model_ops.predict(model, fm).select(*KEY, "predicted_units")
 
 
 def model_scored_rows(spark: SparkSession, root: str, tables: dict | None = None) -> DataFrame:
     """Every sales row scored by the demand model, then rules, feedback, labels and risk."""
-    t = tables or load_catalog(spark, root)
+    t = tables or all_tables(spark, root)
     model = demand_model(spark, root).model
     predicted = model_ops.predict(model, scoring.wide_rows(t))
     return scoring.score_panel(predicted, scoring.bias_from_log(t.get("reviewer_edits")))
@@ -148,10 +140,10 @@ def boosting_iteration_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def time_based_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Train on rows before the last four weeks, report error per hold-out week."""
-    return forecasting.time_holdout(spark, load_catalog(spark, root), run_folder(spark, root, "time_holdout"))
+    return forecasting.time_holdout(spark, all_tables(spark, root), run_folder(spark, root, "time_holdout"))
 
 
 def next_week_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units forecast for each store-product pair for the seven days after the last sales date."""
-    return forecasting.next_week(spark, load_catalog(spark, root), run_folder(spark, root, "next_week"))
+    return forecasting.next_week(spark, all_tables(spark, root), run_folder(spark, root, "next_week"))
 

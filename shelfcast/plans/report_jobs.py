@@ -183,7 +183,7 @@ def sampled_business_insights(spark: SparkSession, root: str) -> DataFrame:
     """
     scored = scored_rows(spark, root).select(*DASHBOARD_COLUMNS, "event_flag")
     hashed = scored.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in scored.columns]))
-    sample = model_ops.sample_rows(hashed, INSIGHT_SAMPLE_ROWS, 42, order="_row_hash").drop("_row_hash")
+    sample = model_ops.sample_rows(hashed, INSIGHT_SAMPLE_ROWS, 42).drop("_row_hash")
     sample = reports.infer_promo_event_flags(sample).cache()
     promo = reports.promotion_effect(sample).select(
         F.lit("promotion").alias("insight"), F.col("promo_flag").cast("string").alias("group"), "avg_demand", "rows"

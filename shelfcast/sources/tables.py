@@ -59,6 +59,17 @@ def _parse_text(col: Column, data_type) -> Column:
     return col.try_cast(data_type)
 
 
+def input_files(spark: SparkSession, root: str) -> list[str]:
+    """Path, size and modification time of every file of the retail tables in ``root``; contents are not read."""
+    found = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(f"{root.rstrip('/')}/{{{','.join(RETAIL_TABLES)}}}.parquet")
+        .select("path", "length", F.unix_micros("modificationTime").alias("changed"))
+    )
+    return sorted(f"{f.path} {f.length} {f.changed}" for f in found.collect())
+
+
 def empty_table(spark: SparkSession, name: str, with_order: bool = False) -> DataFrame:
     """A typed, empty table: a missing source still yields its columns."""
     df = spark.createDataFrame([], SCHEMAS[name])
