@@ -177,8 +177,9 @@ class GatedModel:
                 recur += before.T @ inner
                 later = np.where((seen[t] == START)[:, None], np.float32(0), d * keep + inner @ self.w["recur"].T)
             used, place = np.unique(seen, return_inverse=True)
-            rows = np.zeros((len(used), 3 * STATE), np.float32)
-            np.add.at(rows, place.ravel(), gates.reshape(-1, 3 * STATE))
+            by_word = np.argsort(place, axis=None, kind="stable")
+            first = np.searchsorted(place.ravel()[by_word], np.arange(len(used)))
+            rows = np.add.reduceat(gates.reshape(-1, 3 * STATE)[by_word], first, axis=0)
             scale = np.float32(1 / max(1, np.count_nonzero(real)))
             self._step("inputs", used, rows * scale, rate)
             for name, g in {**grad, "recur": recur}.items():
