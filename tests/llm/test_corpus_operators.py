@@ -100,6 +100,23 @@ def test_ngram_components_equal_brute_force(docs, width, percent):
     assert all((len(sets[r.id]), component[r.id]) == (r.n_shingles, r.component) for r in found)
 
 
+def test_short_documents_of_frequent_shingles_are_linked(spark):
+    """Every shingle of the pair is so frequent that more matches would be demanded than short texts hold."""
+    rows, first = [], {}
+    for pair in range(0, 60_000, 10_000):
+        words = [f"w{pair}.{i}" for i in range(9)]
+        rows += [(pair, " ".join(words)), (pair + 1, " ".join(words[:8]))]
+        first[rows[-1][1]] = pair
+        for start in range(5):
+            inner, at = " ".join(words[start : start + 5]), pair + 1000 * start
+            rows += [(at + k, inner) for k in range(100, 500)]
+            rows += [(at + k, f"a{k} b{start} {inner} c{k} d{start}") for k in range(500, 540)]
+    for i, text in rows:
+        first.setdefault(text, i)
+    found = ngram_join.ngram_components(spark.createDataFrame(rows, "id bigint, text string")).collect()
+    assert {r.id: r.component for r in found} == {i: first[text] for i, text in rows}
+
+
 def test_components_of_a_long_path(spark):
     path = spark.range(60).selectExpr("id a", "id + 1 b")
     assert {(r.node, r.component) for r in links.connected_components(path).collect()} == {(i, 0) for i in range(61)}
