@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.text import read_table
 
-REMEMBERED = 300_000  # words a worker keeps before it starts afresh
+REMEMBERED = 600_000  # words a worker keeps, about
 WHITE = re.compile("[ \t-\r]+")
 
 
@@ -91,6 +91,7 @@ class WordEncoder:
         self.is_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.tokens = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         self.ids: dict[str, array] = {}
+        self.older: dict[str, array] = {}
 
     def learn(self, words: set[str]) -> None:
         """Encode ``words`` together and remember their ids."""
@@ -114,10 +115,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """One list of ids per text."""
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
+        if len(self.ids) > REMEMBERED // 2:  # words that return soon outlive this
+            self.older, self.ids = self.ids, {}
         words = [WHITE.split(t) if t else [] for t in texts]
-        self.learn({w for ws in words for w in ws if w not in self.ids})
+        new = {w for ws in words for w in ws if w not in self.ids}
+        met = new & self.older.keys()
+        self.ids.update((w, self.older[w]) for w in met)
+        self.learn(new - met)
         flat, ends = array("i"), np.zeros(len(words) + 1, np.int32)
         for n, ws in enumerate(words):
             for w in ws:
