@@ -12,7 +12,9 @@ Stretches that are equal as a whole, as inside copies, are settled by counting.
 The others, where copies begin, end or differ, are suffix-sorted in groups by
 the difference-cover method: sort the sampled triples, recurse on their names,
 merge in the remaining suffixes, then compare the first ``LENGTH`` bytes of
-neighbours.
+neighbours.  A phrase with very many surroundings has more stretches than one
+task should sort; their windows are dealt out once more, each by its own
+content, and counted.
 
 Defined results: null and empty texts, and texts shorter than ``LENGTH``, lose
 nothing; repeated rows are copies of each other; documents never match across
@@ -25,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,7 @@ from shelfcast.llm.text import columns_of, free_prefix, hash_filter, passes, rea
 LENGTH = 200  # bytes of a repeat
 GRAM = 32  # bytes of an anchor
 PIECE = 1 << 20  # bytes looked at together
+CROWD = 2048  # different stretches of an anchor, of at most 368 bytes each, that are sorted together
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -73,7 +77,7 @@ def stretches(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Order of all suffixes of ``symbols`` (positive, fewer than 2 ** 20 of them) by difference cover."""
+    """Order of all suffixes of ``symbols`` (positive, below 2 ** 31) by difference cover."""
     n = len(symbols)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: list(symbols[i:])), np.int64)
@@ -81,7 +85,10 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     sample = np.r_[np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)]  # a 1-sample more when n = 1 mod 3
     ones = len(np.arange(1, n + (n % 3 == 1), 3))
     top = int(s.max()) + 1
-    triples = (s[sample] * top + s[sample + 1]) * top + s[np.minimum(sample + 2, n + 2)]
+    pairs = s[:-1] * top + s[1:]
+    if top * top * max(top, n + 3) >= 1 << 63:  # a third part would not fit beside them
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs[sample] * top + s[np.minimum(sample + 2, n + 2)]
     _, names = np.unique(triples, return_inverse=True)
     if names.max() + 1 < len(sample):
         order = suffix_array(names + 1)
@@ -98,7 +105,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     # how many are smaller than each of the rest: both kinds are sorted by their own key.
     one, two = ordered[ordered % 3 == 1], ordered[ordered % 3 == 2]
     below = np.searchsorted(s[one] * size + rank[one + 1], s[rest] * size + rank[rest + 1])
-    key = lambda i: (s[i] * top + s[i + 1]) * size + rank[i + 2]
+    key = lambda i: pairs[i] * size + rank[i + 2]
     below += np.searchsorted(key(two), key(rest))
     out = np.empty(n, np.int64)
     at = below + np.arange(len(rest))
@@ -130,6 +137,24 @@ def repeated_windows(parts: list[bytes]) -> list[np.ndarray]:
     return [np.flatnonzero(found[end - size : end]) for end, size in zip(ends, sizes)]
 
 
+def window_hashes(part: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of every window: 128 bits, so equal ones mean equal bytes."""
+    data, first = np.frombuffer(part, np.uint8), np.arange(len(part) - LENGTH + 1)
+    v, w = (_range_hashes(data, first, first + LENGTH, base).view(np.int64) for base in _BASES)
+    return v, w
+
+
+def counted_runs(stretches: DataFrame) -> DataFrame:
+    """``(h, c, runs)`` of windows found more than once among ``(h, c, v, w)``, where ``v`` and ``w`` list window hashes."""
+    windows = stretches.select("h", "c", F.posexplode(F.arrays_zip("v", "w")).alias("at", "x")).select("h", "c", "at", "x.v", "x.w")
+    again = windows.groupBy("v", "w").agg(F.count(F.lit(1)).alias("places")).filter("places > 1").select("v", "w")
+    places = windows.join(again, ["v", "w"]).groupBy("h", "c").agg(F.sort_array(F.collect_list(F.col("at").cast("long"))).alias("at"))
+    first = F.filter("at", lambda x, i: (i == 0) | (F.get("at", F.greatest(i - 1, F.lit(0))) != x - 1))
+    last = F.filter("at", lambda x, i: F.coalesce(F.get("at", i + 1) != x + 1, F.lit(True)))
+    runs = F.zip_with(first, last, lambda a, b: F.struct(a.alias("at"), (b - a + 1).alias("many")))
+    return places.select("h", "c", runs.alias("runs"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(id, t, spans)`` for the rows of ``(id, t, text)`` that hold repeats.
 
@@ -165,19 +190,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(h[keep]), pa.array(c[keep]), pa.array(parts, pa.binary())], ["h", "c", "part"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Suffix-sort stretches in groups that keep an anchor's stretches together."""
+        """Suffix-sort stretches in groups that keep an anchor's stretches together; of crowded ones, hash the windows."""
         held: list[tuple[int, int, bytes]] = []
         size = 0
+        lists, names = pa.list_(pa.int64()), ["h", "c", "at", "many", "v", "w"]
 
         def settle() -> pa.RecordBatch:
             windows = repeated_windows([part for _, _, part in held])
             runs = [np.split(w, np.flatnonzero(np.diff(w) > 1) + 1) if len(w) else [] for w in windows]
             hits = [([int(r[0]) for r in rs], [len(r) for r in rs]) for rs in runs]
             arrays = [pa.array([x[0] for x in held], pa.int64()), pa.array([x[1] for x in held], pa.int64())]
-            arrays += [pa.array([x[k] for x in hits], pa.list_(pa.int64())) for k in (0, 1)]
-            return pa.RecordBatch.from_arrays(arrays, ["h", "c", "at", "many"])
+            arrays += [pa.array([x[k] for x in hits], lists) for k in (0, 1)] + [pa.nulls(len(held), lists)] * 2
+            return pa.RecordBatch.from_arrays(arrays, names)
 
         for batch in batches:
+            crowded = batch.filter(batch["crowded"])
+            for start in range(0, crowded.num_rows, 500):
+                some = crowded.slice(start, 500)
+                hashes = [window_hashes(part.as_py()) for part in some["part"]]
+                arrays = [some["h"], some["c"], *[pa.nulls(len(some), lists)] * 2, *[pa.array([x[k] for x in hashes], lists) for k in (0, 1)]]
+                yield pa.RecordBatch.from_arrays(arrays, names)
+            batch = batch.filter(pc.invert(batch["crowded"]))
             for h, c, part in zip(*(batch[k].to_pylist() for k in ("h", "c", "part"))):
                 if held and h != held[-1][0] and size > PIECE // 4:
                     yield settle()
@@ -187,18 +220,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield settle()
 
-    edges = (
+    compared = (
         docs.mapInArrow(contents, "h bigint, c bigint, part binary")
         .groupBy("h", "c").agg(F.min("part").alias("part"))
-        .join(mixed.select("h", "c"), ["h", "c"], "left_semi")
-        .repartition("h")
+        .join(mixed.select("h", "c", (F.col("kinds") > CROWD).alias("crowded")), ["h", "c"])
+        .repartition("h", F.when(F.col("crowded"), F.col("c")))
         .sortWithinPartitions("h")
-        .mapInArrow(compare, "h bigint, c bigint, at array<bigint>, many array<bigint>")
-        .filter(F.size("at") > 0)
+        .mapInArrow(compare, "h bigint, c bigint, at array<bigint>, many array<bigint>, v array<bigint>, w array<bigint>")
+        .filter("size(at) > 0 or v is not null")
+        .checkpoint()
     )
+    edges = compared.filter("v is null").select("h", "c", F.arrays_zip("at", "many").alias("runs"))
+    edges = edges.union(counted_runs(compared.filter("v is not null")))
     verdicts = (
         kinds.filter("copies > 1").select("h", "c", F.lit(None).cast("array<struct<at:bigint,many:bigint>>").alias("runs"))
-        .union(edges.join(kinds.filter("copies = 1").select("h", "c"), ["h", "c"], "left_semi").select("h", "c", F.arrays_zip("at", "many").alias("runs")))
+        .union(edges.join(kinds.filter("copies = 1").select("h", "c"), ["h", "c"], "left_semi"))
         .checkpoint()
     )
     whole = F.array(F.struct("first", "n"))

@@ -122,7 +122,9 @@ def test_components_of_a_long_path(spark):
     assert {(r.node, r.component) for r in links.connected_components(path).collect()} == {(i, 0) for i in range(61)}
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 1])
+def test_repeats_equal_brute_force(docs, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     rows = docs.select("doc_id", "text").collect()
     bodies = [(r.doc_id, (r.text or "").encode()) for r in rows]
     size = suffix_dedup.LENGTH
@@ -142,6 +144,14 @@ def test_suffix_array_sorts_suffixes():
         assert list(suffix_dedup.suffix_array(s)) == sorted(range(len(s)), key=lambda i: list(s[i:]))
 
 
+def test_suffix_array_of_large_symbols():
+    """Three symbols side by side need more than 64 bits."""
+    random_ = np.random.default_rng(4)
+    for _ in range(100):
+        s = random_.choice([1, 2, 1 << 21, 1 << 22, (1 << 30) + 1], random_.integers(1, 50))
+        assert list(suffix_dedup.suffix_array(s)) == sorted(range(len(s)), key=lambda i: list(s[i:]))
+
+
 def test_top_inner_products_equal_brute_force(spark):
     random_ = np.random.default_rng(2)
     rows = [(i, [int(x) for x in v]) for i, v in enumerate(random_.integers(-3, 4, (300, 5)))]
