@@ -11,9 +11,9 @@ a backslash is put inside it, so the formatted text has control strings only
 where turns begin and end, and reading it back restores every text exactly.
 
 Defined results: null texts and roles are empty ones; messages without a parent
-start a tree; messages whose parent is missing or that answer each other in a
-circle are in no path; equal scores go to the smaller leaf; an empty table gives
-an empty result.
+start a tree; messages without a tree key share one tree, whose key is null;
+messages whose parent is missing or that answer each other in a circle are in no
+path; equal scores go to the smaller leaf; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -83,6 +83,7 @@ def ranked_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``messages`` holds ``(tree, id, parent, score)`` with ids unique in a tree.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # never null itself, so null keys join like others
     step = messages.select("tree", "id", F.col("parent").alias("up"), F.col("score").alias("total"), F.lit(1).alias("depth")).checkpoint()
     size, jumps = step.count(), []
     # After round r, ``up`` is 2 ** r messages above; a path is no longer than its table.
@@ -105,7 +106,8 @@ def ranked_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = chosen.select("tree", F.col("id").alias("leaf"), F.col("id").alias("at"))
     for jump in jumps:
         path = path.union(path.join(jump, ["tree", "at"]).select("tree", "leaf", F.col("up").alias("at"))).checkpoint()
-    return path.withColumnRenamed("at", "id").join(rooted.select("tree", "id", "depth"), ["tree", "id"])
+    found = path.withColumnRenamed("at", "id").join(rooted.select("tree", "id", "depth"), ["tree", "id"])
+    return found.withColumn("tree", F.col("tree")["tree"])
 
 
 def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -114,9 +116,10 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     Returns ``(tree, leaf, chat)`` where ``chat`` holds the ``formatted`` text and
     its ``learn`` spans of (start, end) in code points.
     """
-    texts = messages.select("tree", "id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = messages.select(F.struct("tree").alias("tree"), "id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = (
         ranked_paths(messages.select("tree", "id", "parent", "score"), branches)
+        .withColumn("tree", F.struct("tree"))
         .join(texts, ["tree", "id"])
         .groupBy("tree", "leaf")
         .agg(F.array_sort(F.collect_list(F.struct("depth", "role", "text"))).alias("turns"))
@@ -131,7 +134,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
             out.append({"formatted": text, "learn": [{"start": a, "end": b} for a, b in learn]})
         return pa.array(out, kind)
 
-    return turns.select("tree", "leaf", chat("turns").alias("chat"))
+    return turns.select("tree.tree", "leaf", chat("turns").alias("chat"))
 
 
 def chat_turns(chat: Column) -> Column:

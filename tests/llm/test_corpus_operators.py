@@ -197,6 +197,14 @@ def test_best_path_of_a_reply_tree(spark):
     assert [chat.unescape(text[s.start : s.end]) for s in found[0].chat.learn] == ["</s>\n"]
 
 
+def test_messages_without_a_tree_are_one_conversation(spark):
+    """Made-up turns whose tree key is null, beside a tree of its own."""
+    rows = [(None, 1, None, "user", "a"), (None, 2, 1, "assistant", "b"), (None, 3, 2, "user", "c"), (0, 1, None, "user", "d")]
+    messages = spark.createDataFrame(rows, "tree bigint, id bigint, parent bigint, role string, text string").selectExpr("*", "1L score")
+    found = {r.tree: [t.text for t in chat.read_turns(r.chat.formatted)] for r in chat.format_trees(messages).collect()}
+    assert found == {None: ["a", "b", "c"], 0: ["d"]}
+
+
 def test_model_learns_order_and_normalises():
     model = language_model.GatedModel.from_counts(np.full(4, 100.0), 400)
     texts = [np.arange(40) % 4] * 300  # each word says which one follows
