@@ -100,6 +100,14 @@ def test_ngram_components_equal_brute_force(docs, width, percent):
     assert all((len(sets[r.id]), component[r.id]) == (r.n_shingles, r.component) for r in found)
 
 
+def test_one_row_of_each_component_stays(spark):
+    """Ids that repeat or are missing do not keep copies, nor lose the last one."""
+    a, b, c = prose(50, 90), prose(51, 90), prose(52, 90)
+    rows = [(1, a), (1, a), (1, b), (None, b), (None, c), (None, c + " end"), (2, c), (3, None), (3, None)]
+    kept = ngram_join.distinct_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (2, c), (3, None), (3, None)])
+
+
 def test_short_documents_of_frequent_shingles_are_linked(spark):
     """Every shingle of the pair is so frequent that more matches would be demanded than short texts hold."""
     rows, first = [], {}
