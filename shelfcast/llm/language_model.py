@@ -1,8 +1,8 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-Words are counted over all training documents.  The most frequent ones are the
-model's own vocabulary, in classes of equal size; all others form one further
-class.  A word's probability is that of its class, given the recurrent state,
+Words are counted over all training documents.  The most frequent ones, as many
+as it takes to cover most of the text, are the model's own vocabulary, in classes
+of equal size; all others form one further class.  A word's probability is that of its class, given the recurrent state,
 times its share within the class: another softmax for the model's own words, the
 smoothed corpus counts for the rest.
 
@@ -22,6 +22,7 @@ an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,11 +34,13 @@ from xxhash import xxh3_64_intdigest
 
 from shelfcast.llm.text import read_table
 
-CLASSES, WORDS = 32, 32  # the model's own vocabulary: classes times words in each
+CLASSES, WORDS = 32, 32  # the least vocabulary of the model: classes times words in each
+COVERED = 0.8  # share of all training tokens that are words of the model's own
 STATE = 24
 LANES, WINDOW = 256, 16  # documents read side by side, steps of a gradient
 WARM_UP = 2000  # documents that the first weights are fitted on, before all of them take part
-START = CLASSES * WORDS + 1  # input before the first word; one below it stands for all other words
+START = -1  # input before the first word: the last row of the input weights
+BLOCK = 1024  # weights that travel together
 END = xxh3_64_intdigest(b"")
 
 
@@ -56,6 +59,11 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
+def classes_for(words: int) -> int:
+    """Classes of a model with so many words of its own, and words in each; the square stands for all other words."""
+    return max(CLASSES, math.ceil(math.sqrt(words)))
+
+
 class Lanes:
     """Documents laid end to end in parallel lanes, longest lane first."""
 
@@ -89,23 +97,25 @@ class Lanes:
 class GatedModel:
     """A gated recurrent unit with a class-factored softmax, in numpy."""
 
-    def __init__(self, weights: dict[str, np.ndarray] | None = None, seed: int = 5) -> None:
+    def __init__(self, weights: dict[str, np.ndarray] | None = None, seed: int = 5, classes: int = CLASSES) -> None:
         random = np.random.default_rng(seed)
         new = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
         self.w = weights or {
-            "inputs": new(START + 1, 3 * STATE), "recur": new(STATE, 3 * STATE),
-            "to_class": new(STATE, CLASSES + 1), "class_bias": np.zeros(CLASSES + 1, np.float32),
-            "to_word": new(CLASSES, STATE, WORDS), "word_bias": np.zeros((CLASSES, WORDS), np.float32),
+            "inputs": new(classes * classes + 2, 3 * STATE), "recur": new(STATE, 3 * STATE),
+            "to_class": new(STATE, classes + 1), "class_bias": np.zeros(classes + 1, np.float32),
+            "to_word": new(classes, STATE, classes), "word_bias": np.zeros((classes, classes), np.float32),
         }
+        self.classes = len(self.w["to_word"])
         self.squares = {k: np.full_like(v, 1e-4) for k, v in self.w.items()}
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, total: int) -> GatedModel:
         """A model that begins as word frequencies; ``counts`` are those of its own words, by id."""
-        words = np.full(CLASSES * WORDS, 1e-3)
+        classes = classes_for(len(counts))
+        words = np.full(classes * classes, 1e-3)
         words[: len(counts)] = counts
-        words = words.reshape(CLASSES, WORDS)
-        model = cls()
+        words = words.reshape(classes, classes)
+        model = cls(classes=classes)
         model.w["word_bias"] = np.log(words).astype(np.float32)
         model.w["class_bias"] = np.log(np.r_[words.sum(axis=1), max(1e-3, total - counts.sum())]).astype(np.float32)
         return model
@@ -125,7 +135,7 @@ class GatedModel:
 
     def likelihood(self, states: np.ndarray, target: np.ndarray, learn: dict | None = None) -> np.ndarray:
         """Natural log-probability of each target's class and word; ``learn`` gathers gradients."""
-        kind = target // WORDS
+        kind = target // self.classes
         scores = log_softmax(states @ self.w["to_class"] + self.w["class_bias"])
         rows = np.arange(len(target))
         found = scores[rows, kind]
@@ -136,13 +146,13 @@ class GatedModel:
             learn["states"] = off @ self.w["to_class"].T
             learn["to_word"], learn["word_bias"] = np.zeros_like(self.w["to_word"]), np.zeros_like(self.w["word_bias"])
         order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
+        edges = np.searchsorted(kind[order], np.arange(self.classes + 1))
+        for c in range(self.classes):
             who = order[edges[c] : edges[c + 1]]
             if not len(who):
                 continue
             inner = log_softmax(states[who] @ self.w["to_word"][c] + self.w["word_bias"][c])
-            word = target[who] % WORDS
+            word = target[who] % self.classes
             found[who] += inner[np.arange(len(who)), word]
             if learn is not None:
                 off = np.exp(inner)
@@ -205,14 +215,35 @@ class GatedModel:
 
 def model_ids(hashes: np.ndarray, own: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Model ids of hashed words: their place among the frequent ones, or the id of all others."""
+    other = classes_for(len(own)) ** 2
     if not len(own):
-        return np.full(len(hashes), START - 1, np.int64)
+        return np.full(len(hashes), other, np.int64)
     at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
-    return np.where(own[at] == hashes, places[at], START - 1)
+    return np.where(own[at] == hashes, places[at], other)
+
+
+def frequent_words(counts: DataFrame) -> tuple[pa.Table, int, int]:
+    """The model's own words among ``(h, c)``, frequent ones first, with the number of all tokens and words.
+
+    They cover ``COVERED`` of the tokens, so their number grows with the corpus.
+    """
+    seen = counts.filter("c > 0")
+    sizes = seen.groupBy("c").agg(F.count(F.lit(1)).alias("words")).toArrow().sort_by([("c", "descending")])
+    c, words = sizes["c"].to_numpy(), sizes["words"].to_numpy()
+    total, distinct = int((c * words).sum()), int(words.sum())
+    enough = (np.cumsum(c * words) >= COVERED * total) & (np.cumsum(words) >= min(CLASSES * WORDS, distinct))
+    least = int(c[enough.argmax()]) if len(c) else 1
+    return seen.filter(F.col("c") >= least).toArrow().sort_by([("c", "descending"), ("h", "ascending")]), total, distinct
+
+
+def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights in blocks, the last one filled up with zeros."""
+    flat = np.concatenate([weights[k].ravel() for k in sorted(weights)])
+    return np.pad(flat, (0, -len(flat) % BLOCK)).reshape(-1, BLOCK)
 
 
 def _trained(docs: DataFrame, own: np.ndarray, places: np.ndarray, start: dict) -> DataFrame:
-    """Weights per partition of the ``(text, held_out)`` rows, with the tokens they saw."""
+    """Changes of the weights per partition of the ``(text, held_out)`` rows, with the tokens they saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = GatedModel({k: v.copy() for k, v in start.items()}), 0
@@ -223,22 +254,34 @@ def _trained(docs: DataFrame, own: np.ndarray, places: np.ndarray, start: dict)
                 model.train(ids)
                 seen += sum(map(len, ids))
         if seen:
-            flat = np.concatenate([model.w[k].ravel() for k in sorted(model.w)])
-            yield pa.RecordBatch.from_pydict({"place": np.arange(len(flat)), "total": flat.astype(np.float64) * seen, "seen": np.full(len(flat), seen)})
-
-    return docs.mapInArrow(train, "place bigint, total double, seen bigint")
-
-
-def _average(parts: DataFrame) -> dict[str, np.ndarray] | None:
-    """The averaged weights: one row per weight, a fixed number."""
-    mean = parts.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("w")).toArrow().sort_by("place")["w"].to_numpy()
-    if not len(mean):
-        return None
-    shapes, out, at = GatedModel().w, {}, 0
-    for name in sorted(shapes):
-        size = shapes[name].size
-        out[name] = mean[at : at + size].astype(np.float32).reshape(shapes[name].shape)
-        at += size
+            change = (_flat(model.w) - _flat(start)).astype(np.float16)  # half the bytes, and precise enough for a change
+            moved = np.flatnonzero(change.any(axis=1))
+            rows = [np.r_[-1, moved], [b"", *(change[i].tobytes() for i in moved)], np.full(len(moved) + 1, seen)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, rows)), ["place", "change", "seen"])
+
+    return docs.mapInArrow(train, "place bigint, change binary, seen bigint")
+
+
+def _average(parts: DataFrame, start: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """``start`` with the average of all changes, by the tokens seen; block -1 only tells those."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, change, seen in zip(*(batch[k] for k in ("place", "change", "seen"))):
+                change = np.frombuffer(change.as_py(), np.float16) if place.as_py() >= 0 else np.ones(1)
+                sums[place.as_py()] = sums.get(place.as_py(), 0) + change.astype(np.float64) * seen.as_py()
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()])], ["place", "total"])
+
+    found = parts.repartition("place").mapInArrow(add, "place bigint, total binary").toArrow()  # one row per block
+    totals = {p.as_py(): np.frombuffer(t.as_py()) for p, t in zip(found["place"], found["total"])}
+    seen, flat, out, at = totals.pop(-1, np.ones(1))[0], _flat(start), {}, 0
+    for place, total in totals.items():
+        flat[place] += (total / seen).astype(np.float32)
+    for name in sorted(start):
+        out[name] = flat.ravel()[at : at + start[name].size].reshape(start[name].shape)
+        at += start[name].size
     return out
 
 
@@ -262,9 +305,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     asked = docs.select("block", "text", "held_out").mapInArrow(count, "block int, h bigint, c bigint").checkpoint()
     counts = asked.groupBy("h").agg(F.sum("c").alias("c"))
-    stats = counts.filter("c > 0").agg(F.sum("c"), F.count(F.lit(1))).first()
-    total, distinct = stats[0] or 0, stats[1]
-    top = counts.filter("c > 0").orderBy(F.desc("c"), "h").limit(CLASSES * WORDS).toArrow()
+    top, total, distinct = frequent_words(counts)
     own = top["h"].to_numpy().view(np.uint64)
     order = np.argsort(own)
     places, own = order.astype(np.int64), own[order]
@@ -273,8 +314,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     text = docs.select("text", "held_out")
     start = GatedModel.from_counts(top["c"].to_numpy(), total).w
-    first = _average(_trained(text.limit(WARM_UP), own, places, start)) or start
-    weights = _average(_trained(text, own, places, first)) or first
+    first = _average(_trained(text.limit(WARM_UP), own, places, start), start)
+    weights = _average(_trained(text, own, places, first), first)
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if block.empty:
@@ -287,7 +328,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         ids = model_ids(hashes, own, places)
         doc = np.repeat(np.arange(len(found)), sizes)
         add = lambda x: np.bincount(doc, x, len(found))
-        share = np.where(ids == START - 1, np.log10((times + 1) / max(1, others)), 0.0)
+        share = np.where(ids == classes_for(len(own)) ** 2, np.log10((times + 1) / max(1, others)), 0.0)
         model = GatedModel(weights).score(np.split(ids, np.cumsum(sizes)[:-1]))
         return pd.DataFrame({
             "id": block.id, "held_out": block.held_out, "n_tokens": sizes, "n_known": add(times > 0).astype(np.int64),

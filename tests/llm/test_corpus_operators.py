@@ -224,6 +224,18 @@ def test_model_learns_order_and_normalises():
     assert np.exp(model.likelihood(states, np.arange(len(states)))).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_model_vocabulary_grows_with_the_corpus(spark):
+    counts = spark.range(50_000).selectExpr("id h", "if(id < 5000, 40L, 1L) c")
+    top, total, distinct = language_model.frequent_words(counts)
+    assert (total, distinct) == (245_000, 50_000)
+    assert top["h"].to_pylist() == list(range(5000))
+    model = language_model.GatedModel.from_counts(top["c"].to_numpy(), total)
+    ids = np.arange(model.classes**2 + 1)
+    chances = np.exp(model.likelihood(np.zeros((len(ids), language_model.STATE), np.float32), ids))
+    assert chances.sum() == pytest.approx(1, abs=1e-3)
+    assert chances[:5000] == pytest.approx(40 / total, rel=1e-2)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality.kept_documents(none).count() == 0
