@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_RULES, RuleConfig
@@ -59,6 +59,17 @@ def join_promotions(df: DataFrame, promotions: DataFrame) -> DataFrame:
     return _left(df, promo, KEY)
 
 
+def discount_in_percent(sales: DataFrame, first_promotions: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Column:
+    """Whether any promotion that meets a sales row has a discount too large to be a fraction.
+
+    A scalar subquery.  Only promotions above the limit take part, which are few
+    or none when discounts are fractions, so the sales rows are not joined to all
+    promotions a second time.
+    """
+    large = first_promotions.filter(F.col("discount_pct") > F.lit(rules.discount_fraction_max))
+    return sales.select(*KEY).join(large, KEY, "left_semi").select(F.count(F.lit(1)) > 0).scalar()
+
+
 def store_city(stores: DataFrame) -> DataFrame:
     return first_per_key(stores, ["store_id"], ["city"])
 

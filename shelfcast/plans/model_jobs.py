@@ -21,7 +21,7 @@ from shelfcast.plans import forecasting, scoring, training
 from shelfcast.plans.panel import build_feature_matrix as _feature_matrix
 from shelfcast.plans.scoring_jobs import all_tables, run_folder
 from shelfcast.sources.schemas import KEY
-from shelfcast.sources.tables import input_files, read_table
+from shelfcast.sources.tables import input_version, read_table
 
 
 def _fingerprint(spark: SparkSession, root: str, tag: str, cfg: ModelConfig) -> str:
@@ -31,7 +31,7 @@ def _fingerprint(spark: SparkSession, root: str, tag: str, cfg: ModelConfig) ->
     are not read.
     """
     parts = [tag, repr(cfg), repr(DEFAULT_RULES)]
-    parts += input_files(spark, root)
+    parts.append(input_version(spark, root))
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

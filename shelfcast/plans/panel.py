@@ -2,10 +2,10 @@
 
 ``build_daily_panel`` denormalises the sales rows with every side table in
 one lazy plan.  The three joins on the daily key are placed next to each
-other so that, at scale, the sales rows are shuffled once on that key and
-all three sort-merge joins reuse the partitioning; the city and product
-dimensions are broadcast behind a row-count check, and the per-pair profiles
-are left to the planner (broadcast when small, sort-merge otherwise).
+other and always planned as sort-merge joins: the sales rows are shuffled once
+on that key, which spreads them over all cores however few files hold them, and
+all these joins reuse the partitioning.  The dimensions and the per-pair
+profiles are left to the planner (broadcast when small, sort-merge otherwise).
 """
 
 from __future__ import annotations
@@ -61,9 +61,24 @@ PANEL_COLUMNS = [
 
 OPTIONAL_PANEL_COLUMNS = ["price_index", "signal_strength"]
 
-
-def _get(tables: dict, name: str) -> DataFrame | None:
-    return tables.get(name)
+# Columns that only a side table brings and that stay null without it.
+UNMATCHED_COLUMNS = {
+    "feature_store_score": "double",
+    "web_signal_score": "double",
+    "promo_type": "string",
+    "display_flag": "boolean",
+    "city": "string",
+    "event_name": "string",
+    "impact_score": "int",
+    "avg_temp": "double",
+    "rainfall_mm": "double",
+    "humidity": "double",
+    "weather_condition": "string",
+    "lead_time_days": "int",
+    "shelf_life_days": "int",
+    "mrp": "double",
+    "volatility_score": "double",
+}
 
 
 # Reduced side tables: name -> (join keys, columns it adds).
@@ -106,7 +121,7 @@ def reduce_side_tables(tables: dict, rules: RuleConfig = DEFAULT_RULES) -> dict[
     }
     out = {}
     for name, reduce in reducers.items():
-        table = _get(tables, name)
+        table = tables.get(name)
         if table is not None:
             keys, cols = SIDE_LAYOUT[name]
             out[name] = reduce(table).select(*keys, *cols)
@@ -130,14 +145,21 @@ def join_side_tables(
         sides = reduce_side_tables(tables, rules)
 
     def attach(df: DataFrame, name: str) -> DataFrame:
-        return df.join(sides[name], on=list(SIDE_LAYOUT[name][0]), how="left")
+        keys = SIDE_LAYOUT[name][0]
+        side = sides[name].hint("merge") if keys == KEY else sides[name]
+        return df.join(side, on=list(keys), how="left")
 
     df = sales
-    for name in ("feature_store", "price_history", "web_traffic_signals", "promotions"):
+    for name in ("feature_store", "price_history", "web_traffic_signals", "realtime_signals", "promotions"):
         if name in sides:
             df = attach(df, name)
+    if discount_unit == "auto" and "promotions" in sides:
+        discount_unit = joins.discount_in_percent(sales, sides["promotions"], rules)
     df = clean.normalize_discount(df, unit=discount_unit, rules=rules)
-    df = attach(df, "stores")
+    if "stores" in sides:
+        df = attach(df, "stores")
+    elif "events_calendar" in sides or "weather" in sides:
+        df = df.withColumn("city", F.lit(None).cast("string"))
     if "events_calendar" in sides:
         df = attach(df, "events_calendar")
         df = df.withColumn("event_flag", F.coalesce((F.col("impact_score") > 0).cast("int"), F.lit(0)))
@@ -156,9 +178,8 @@ def join_side_tables(
     else:
         lead = F.col("lead_time_days") if "lead_time_days" in df.columns else F.lit(7)
         df = df.withColumns({"avg_lead_time_days": lead.cast("double"), "tariff_risk_flag": F.lit(0)})
-    for name in ("demand_volatility", "realtime_signals"):
-        if name in sides:
-            df = attach(df, name)
+    if "demand_volatility" in sides:
+        df = attach(df, "demand_volatility")
     return df
 
 
@@ -188,8 +209,10 @@ def build_daily_panel(
     df = features.web_metrics(df)
     if keep_label:
         df = df.withColumn("label", F.col("units_sold").cast("double"))
+    df = df.withColumns({c: F.lit(None).cast(t) for c, t in UNMATCHED_COLUMNS.items() if c not in df.columns})
     if fill:
-        df = clean.fill_missing(df, skip=(ORDER_COL, "label"))
+        # The ids are never null and stay as they are, so later joins on them reuse the partitioning.
+        df = clean.fill_missing(df, skip=(ORDER_COL, "label", *PAIR))
     cols = [c for c in PANEL_COLUMNS if c in df.columns]
     cols += [c for c in OPTIONAL_PANEL_COLUMNS if c in df.columns]
     if keep_label:

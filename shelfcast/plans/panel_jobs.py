@@ -19,18 +19,13 @@ from shelfcast.plans.panel import (
 )
 from shelfcast.operators.lags import trailing_lags
 from shelfcast.sources.schemas import KEY
-from shelfcast.sources.tables import load_catalog, read_table
+from shelfcast.sources.tables import read_table
 
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sales_history")
 
 
-def _tables(spark: SparkSession, root: str, *names: str) -> dict:
-    full = memo.catalog(spark, root, lambda: load_catalog(spark, root))
-    return {n: full[n] for n in names} if names else full
-
-
 def coerce_event_dates(spark: SparkSession, root: str) -> DataFrame:
     """The events calendar with its text dates parsed strictly; bad dates null, no row dropped."""
     return clean.coerce_event_dates(read_table(spark, root, "events_calendar"))
@@ -44,33 +39,33 @@ def dedup_signal_first(spark: SparkSession, root: str) -> DataFrame:
 
 def join_daily_signals(spark: SparkSession, root: str) -> DataFrame:
     """Each sales row with its demand-signal and web-interest scores."""
-    t = _tables(spark, root, "sales_history", "feature_store", "web_traffic_signals")
+    t = memo.tables(spark, root, "sales_history", "feature_store", "web_traffic_signals")
     df = joins.join_daily_signals(t["sales_history"].drop("_ord"), t["feature_store"], t["web_traffic_signals"])
     return df.select(*KEY, "units_sold", "feature_store_score", "web_signal_score")
 
 
 def join_promotions(spark: SparkSession, root: str) -> DataFrame:
     """Each sales row with the first promotion listed for its daily key, as stored."""
-    t = _tables(spark, root, "sales_history", "promotions")
+    t = memo.tables(spark, root, "sales_history", "promotions")
     df = joins.join_promotions(t["sales_history"].drop("_ord"), t["promotions"])
     return df.select(*KEY, "promo_type", "discount_pct", "display_flag")
 
 
 def normalize_discount(spark: SparkSession, root: str) -> DataFrame:
     """Promotion discounts in percent points (unit decided once) and the promotion flag."""
-    t = _tables(spark, root, "sales_history", "promotions")
+    t = memo.tables(spark, root, "sales_history", "promotions")
     df = joins.join_promotions(t["sales_history"].drop("_ord"), t["promotions"])
     return clean.normalize_discount(df).select(*KEY, "discount_pct", "promo_flag")
 
 
 def join_store_city(spark: SparkSession, root: str) -> DataFrame:
     """Each sales row with its store's city."""
-    t = _tables(spark, root, "sales_history", "stores")
+    t = memo.tables(spark, root, "sales_history", "stores")
     return joins.join_store_city(t["sales_history"].drop("_ord"), t["stores"]).select(*KEY, "city")
 
 
 def _with_city(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    t = _tables(spark, root, "sales_history", "stores", "events_calendar", "weather")
+    t = memo.tables(spark, root, "sales_history", "stores", "events_calendar", "weather")
     return joins.join_store_city(t["sales_history"].drop("_ord"), t["stores"]), t
 
 
@@ -90,7 +85,7 @@ def join_weather(spark: SparkSession, root: str) -> DataFrame:
 
 def join_products(spark: SparkSession, root: str) -> DataFrame:
     """Each sales row with its product's lead time, shelf life and list price."""
-    t = _tables(spark, root, "sales_history", "products")
+    t = memo.tables(spark, root, "sales_history", "products")
     return joins.join_products(t["sales_history"].drop("_ord"), t["products"]).select(
         *KEY, *joins.PRODUCT_COLUMNS
     )
@@ -113,7 +108,7 @@ def volatility_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_prices(spark: SparkSession, root: str) -> DataFrame:
     """Regular and promotional shelf price of each sales row."""
-    t = _tables(spark, root, "sales_history", "products", "promotions", "stores")
+    t = memo.tables(spark, root, "sales_history", "products", "promotions", "stores")
     df = joins.join_promotions(t["sales_history"].drop("_ord"), t["promotions"])
     df = clean.normalize_discount(df)
     df = joins.join_products(df, t["products"])
@@ -122,14 +117,14 @@ def derive_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def proxy_lags(spark: SparkSession, root: str) -> DataFrame:
     """Same-row lag proxies: units sold scaled by the demand-signal score."""
-    t = _tables(spark, root, "sales_history", "feature_store")
+    t = memo.tables(spark, root, "sales_history", "feature_store")
     df = joins.join_daily_signals(t["sales_history"].drop("_ord"), t["feature_store"], None)
     return features.proxy_lags(df).select(*KEY, "lag_7", "lag_14", "rolling_avg_7")
 
 
 def web_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Page views, add-to-cart count and search rank from the web-interest score."""
-    t = _tables(spark, root, "sales_history", "web_traffic_signals")
+    t = memo.tables(spark, root, "sales_history", "web_traffic_signals")
     df = joins.join_daily_signals(t["sales_history"].drop("_ord"), None, t["web_traffic_signals"])
     return features.web_metrics(df).select(*KEY, "page_views", "add_to_cart_count", "search_rank")
 
@@ -142,7 +137,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _shared_panel(spark: SparkSession, root: str) -> DataFrame:
-    return memo.shared(spark, root, "panel", lambda: _panel(_tables(spark, root)))
+    return memo.shared(spark, root, "panel", lambda: _panel(memo.tables(spark, root)))
 
 
 def build_daily_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +196,7 @@ def lag_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def build_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Keys and the model's 40 numeric features per sales row."""
-    return _feature_matrix(_tables(spark, root))
+    return _feature_matrix(memo.tables(spark, root))
 
 
 def true_lag_features(spark: SparkSession, root: str) -> DataFrame:

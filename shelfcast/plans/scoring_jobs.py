@@ -20,7 +20,7 @@ from shelfcast.operators import rules as rules_ops
 from shelfcast.plans import memo, scoring
 from shelfcast.session import work_dir
 from shelfcast.sources.schemas import KEY
-from shelfcast.sources.tables import input_files, load_catalog, read_table
+from shelfcast.sources.tables import input_version, read_table
 
 
 @functools.cache
@@ -36,16 +36,21 @@ def _code_version() -> str:
 def run_folder(spark: SparkSession, root: str, kind: str) -> str:
     """A stable output folder for runs over ``root`` with this library version.
 
-    A rerun replaces (or, for streams, resumes) the previous run; changed
-    input files or another library version get a folder of their own.
+    A rerun replaces the previous run; changed input files or another library
+    version get a folder of their own.
     """
-    tag = hashlib.sha1("|".join([root.rstrip("/"), _code_version(), *input_files(spark, root)]).encode()).hexdigest()[:12]
+    tag = hashlib.sha1("|".join([root.rstrip("/"), _code_version(), input_version(spark, root)]).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/shelfcast/{kind}/{tag}"
 
 
+def state_folder(spark: SparkSession, root: str, kind: str) -> str:
+    """The lasting folder of state kept about ``root``: it stays the same when files arrive or the library changes."""
+    return f"{work_dir(spark)}/shelfcast/state/{kind}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def all_tables(spark: SparkSession, root: str) -> dict:
-    """The tables of ``root``; missing core side tables are empty ones."""
-    return dict(memo.catalog(spark, root, lambda: load_catalog(spark, root)))
+    """The tables of ``root``; a missing one is ``None``."""
+    return memo.tables(spark, root)
 
 
 def _predicted(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +95,7 @@ def inventory_recommendation(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_reviewer_feedback(spark: SparkSession, root: str) -> DataFrame:
     """Adjusted demand shifted by the store-product reviewer bias, never below zero."""
-    t = all_tables(spark, root)
+    t = memo.tables(spark, root, "reviewer_edits")
     sized = scoring.adjust_and_size(_predicted(spark, root))
     shifted = feedback.apply_feedback(sized, scoring.bias_from_log(t["reviewer_edits"]))
     return shifted.select(*KEY, "adjusted_demand", "recommended_inventory")
@@ -98,7 +103,7 @@ def apply_reviewer_feedback(spark: SparkSession, root: str) -> DataFrame:
 
 def review_feedback_loop(spark: SparkSession, root: str) -> DataFrame:
     """Demand before and after the reviewers' per-pair bias, with the bias itself."""
-    t = all_tables(spark, root)
+    t = memo.tables(spark, root, "reviewer_edits")
     sized = scoring.adjust_and_size(_predicted(spark, root))
     bias = scoring.bias_from_log(t["reviewer_edits"])
     before = sized.select(*KEY, F.col("adjusted_demand").alias("demand_before"))
@@ -162,7 +167,7 @@ def city_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     weekend flag feed the stand-in prediction and the stockout, promotion and
     weekend rules; risk is classed as in the full run.
     """
-    t = all_tables(spark, root)
+    t = memo.tables(spark, root, "sales_history", "promotions", "stores")
     df = joins.join_promotions(t["sales_history"].drop("_ord"), t["promotions"])
     df = clean.normalize_discount(df)
     df = joins.join_store_city(df, t["stores"])

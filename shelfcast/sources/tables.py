@@ -9,6 +9,8 @@ when a table spans several files, whose names sort in arrival order).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,15 +61,19 @@ def _parse_text(col: Column, data_type) -> Column:
     return col.try_cast(data_type)
 
 
-def input_files(spark: SparkSession, root: str) -> list[str]:
-    """Path, size and modification time of every file of the retail tables in ``root``; contents are not read."""
-    found = (
+def input_version(spark: SparkSession, root: str, names: Sequence[str] = RETAIL_TABLES) -> str:
+    """A short text that changes whenever a file of these tables in ``root`` is added, removed or replaced.
+
+    Files are told apart by path, size and modification time; contents are not
+    read, and the listing is folded into one number where it is made.
+    """
+    files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(f"{root.rstrip('/')}/{{{','.join(RETAIL_TABLES)}}}.parquet")
-        .select("path", "length", F.unix_micros("modificationTime").alias("changed"))
+        .load(f"{root.rstrip('/')}/{{{','.join(names)}}}.parquet")
     )
-    return sorted(f"{f.path} {f.length} {f.changed}" for f in found.collect())
+    count, folded = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{(folded or 0) & (1 << 64) - 1:x}"
 
 
 def empty_table(spark: SparkSession, name: str, with_order: bool = False) -> DataFrame:
