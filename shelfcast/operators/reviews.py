@@ -9,10 +9,8 @@ decision with an older time never replaces a newer one.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -65,7 +63,6 @@ def latest_reviews(log: DataFrame) -> DataFrame:
 
 
 BATCH_COL = "batch_id"
-_VERSION = re.compile(r"/version=(\d+)/")
 
 
 def _merge_order():
@@ -90,53 +87,52 @@ def upsert_reviews(current: DataFrame | None, decisions: DataFrame) -> DataFrame
     return latest_per_key(both.filter(F.col("date").isNotNull()), KEY, _merge_order(), cols)
 
 
-def latest_version(spark, base: str, below: int) -> int | None:
-    """The newest version of the current table under ``base`` that is older than ``below``.
-
-    Versions are read from the file listing of ``base/current`` (folder
-    names ``version=N``), so no job scans the stored decisions.
-    """
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` before anything was written there."""
     try:
-        files = spark.read.parquet(f"{base}/current").inputFiles()
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    found = {int(m.group(1)) for f in files if (m := _VERSION.search(f))}
-    older = [v for v in found if v < below]
-    return max(older) if older else None
 
 
-def upsert_batch(
-    spark, decisions: DataFrame, batch_id: int, base: str, previous: int | None = -1
-) -> DataFrame:
-    """Append a decision batch to the log and write the merged current table for that batch.
+def current_reviews(spark: SparkSession, base: str) -> DataFrame | None:
+    """The current decisions kept under ``base`` (review columns only); ``None`` before the first one."""
+    current = _stored(spark, f"{base}/current")
+    return None if current is None else current.select(*REVIEW_COLUMNS)
+
+
+def upsert_batch(spark: SparkSession, decisions: DataFrame, batch_id: int, base: str) -> DataFrame | None:
+    """Append a decision batch to the log and merge it into the current table; returns that table.
 
     The log under ``base/decision_log`` is partitioned by batch id and only
-    this batch's partition is (re)written, so a replayed batch replaces
-    itself instead of duplicating.  The current table of batch ``b`` is the
-    merge of the table of batch ``b - 1`` with the batch, written as its own
-    version under ``base/current``; the previous version is never rewritten.
-    ``previous`` names the version to merge into (default: ``batch_id - 1``;
-    ``None`` starts from an empty table).  Returns the new current table
-    (review columns only).
+    this batch's partition is (re)written, so every earlier batch stays and a
+    replayed batch replaces itself.  The current table under ``base/current``
+    is partitioned by forecast date: a batch reads and replaces the dates it
+    touches and no others, and the replaced files go.
+
+    The merged dates are first written under ``base/pending`` and marked as
+    complete.  If the run ends while dates are being replaced, the replayed batch
+    finds them there, so no decision is lost.
     """
-    if previous == -1:
-        previous = batch_id - 1 if batch_id > 0 else None
     batch = decisions.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
     cols = REVIEW_COLUMNS + [ORDER_COL, BATCH_COL]
-    (
-        batch.select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(f"{base}/decision_log")
-    )
-    current = None
-    if previous is not None:
-        current = spark.read.parquet(f"{base}/current/version={previous}")
-    merged = upsert_reviews(current, batch.select(*cols))
-    path = f"{base}/current/version={batch_id}"
-    merged.select(*cols).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*REVIEW_COLUMNS)
+    _replace_partitions(batch.select(*cols), BATCH_COL, f"{base}/decision_log")
+    ready = _stored(spark, f"{base}/pending_batch")
+    if ready is None or ready.first()[0] != batch_id:
+        batch = spark.read.parquet(f"{base}/decision_log").filter(F.col(BATCH_COL) == batch_id).select(*cols)
+        current = _stored(spark, f"{base}/current")
+        if current is not None:
+            touched = batch.select("date").distinct()  # at most the days of the calendar
+            current = current.select(*cols).join(F.broadcast(touched), "date", "left_semi")
+        upsert_reviews(current, batch).select(*cols).write.mode("overwrite").parquet(f"{base}/pending")
+        spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{base}/pending_batch")
+    _replace_partitions(spark.read.parquet(f"{base}/pending").repartition("date"), "date", f"{base}/current")
+    return current_reviews(spark, base)
+
+
+def _replace_partitions(df: DataFrame, column: str, path: str) -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def accepted_reviews(latest: DataFrame) -> DataFrame:
