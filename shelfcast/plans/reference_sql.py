@@ -652,3 +652,61 @@ INGEST_RETAIL_TABLES_SQL = " UNION ALL ".join(
         ("reviewer_edits", "store_id IS NULL OR product_id IS NULL"),
     ]
 )
+
+SCORE_CORE_TABLES_ONLY_SQL = """
+WITH sales AS (
+  SELECT s.date, coalesce(t.city, 'unknown') AS city, s.store_id, s.product_id, coalesce(s.units_sold, 0) AS units_sold,
+    coalesce(s.inventory_on_hand, 0) AS inventory_on_hand, coalesce(s.stockout_flag, 0) AS stockout_flag,
+    coalesce(CAST(isodow(s.date) IN (6, 7) AS INTEGER), 0) AS is_weekend
+  FROM sales_history s LEFT JOIN stores t ON s.store_id = t.store_id),
+predicted AS (SELECT *, coalesce(greatest(0.0::DOUBLE,
+    units_sold * (CAST((day(date) + store_id + product_id) % 9 AS DOUBLE) / 4.0::DOUBLE)), 0.0::DOUBLE) AS predicted_units
+  FROM sales),
+adjusted AS (SELECT *, greatest(0.0::DOUBLE, predicted_units
+    * CASE WHEN stockout_flag = 1 THEN 1.2::DOUBLE ELSE 1.0::DOUBLE END
+    * CASE WHEN is_weekend = 1 THEN 1.1::DOUBLE ELSE 1.0::DOUBLE END) AS adjusted_demand
+  FROM predicted),
+risk AS (SELECT *, inventory_on_hand < adjusted_demand AS stockout_risk,
+    inventory_on_hand > adjusted_demand * 2.0::DOUBLE AS overstock_risk FROM adjusted)
+SELECT date, city, store_id, product_id, units_sold, predicted_units, adjusted_demand,
+  adjusted_demand + 0.15::DOUBLE * adjusted_demand + 7.0::DOUBLE * adjusted_demand AS recommended_inventory,
+  0.15::DOUBLE * adjusted_demand AS safety_stock, 7.0::DOUBLE * adjusted_demand AS lead_time_demand,
+  inventory_on_hand, stockout_flag, stockout_risk, overstock_risk,
+  CASE WHEN stockout_risk THEN 'High' ELSE 'Low' END AS stockout_probability,
+  CASE WHEN stockout_risk THEN '🔴 Critical – Stockout' WHEN overstock_risk THEN '🟡 Warning – Overstock'
+       ELSE '🟢 OK' END AS risk_severity,
+  coalesce(nullif(concat_ws(', ',
+    CASE WHEN units_sold > 0 AND predicted_units > units_sold * 1.5::DOUBLE THEN 'Sudden Spike ↑'
+         WHEN units_sold > 0 AND predicted_units < units_sold * 0.5::DOUBLE THEN 'Sudden Drop ↓' END,
+    CASE WHEN is_weekend = 1 THEN 'Weekend Effect' END,
+    CASE WHEN stockout_flag = 1 THEN 'Stockout Corrected' END), ''), 'Normal') AS reason_flags,
+  0 AS promo_flag, 0.0::DOUBLE AS discount_pct, 0 AS impact_score, is_weekend, 0.0::DOUBLE AS volatility_score
+FROM risk
+"""
+
+SCORE_WITH_OPTIONAL_SIGNALS_SQL = _ALL + """,
+px1 AS (SELECT date, store_id, product_id, value AS price_index FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, store_id, product_id ORDER BY _o) AS rn
+  FROM (SELECT *, row_number() OVER () AS _o FROM price_history)) WHERE rn = 1),
+live1 AS (SELECT date, store_id, product_id, value AS signal_strength FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, store_id, product_id ORDER BY _o) AS rn
+  FROM (SELECT *, row_number() OVER () AS _o FROM realtime_signals)) WHERE rn = 1),
+scores AS (SELECT store_id, product_id, avg((value - 0.5::DOUBLE) * 40.0::DOUBLE) AS shift
+  FROM forecast_review WHERE value IS NOT NULL GROUP BY ALL),
+lively AS (SELECT r.*, coalesce(p.price_index, 0.0) AS price_index, coalesce(l.signal_strength, 0.0) AS signal_strength,
+    r.mrp * (0.8::DOUBLE + coalesce(p.price_index, 0.5::DOUBLE) * 0.4::DOUBLE) AS regular,
+    r.adjusted_before * CASE WHEN l.signal_strength > 0.7::DOUBLE THEN 1.3::DOUBLE ELSE 1.0::DOUBLE END AS demand,
+    coalesce(b.shift, 0.0::DOUBLE) AS shift
+  FROM r5 r
+  LEFT JOIN px1 p ON r.date = p.date AND r.store_id = p.store_id AND r.product_id = p.product_id
+  LEFT JOIN live1 l ON r.date = l.date AND r.store_id = l.store_id AND r.product_id = l.product_id
+  LEFT JOIN scores b ON r.store_id = b.store_id AND r.product_id = b.product_id),
+shifted AS (SELECT *, greatest(demand + shift, 0.0::DOUBLE) AS final_demand FROM lively)
+SELECT date, store_id, product_id, price_index, regular AS regular_price,
+  regular * (1.0::DOUBLE - discount_pct / 100.0::DOUBLE) AS promo_price, signal_strength, predicted_units,
+  final_demand AS adjusted_demand,
+  demand + demand * (0.15::DOUBLE + high_volatility * 0.05::DOUBLE) + demand * effective_lead_time
+    * CASE WHEN tariff_risk_flag = 1 THEN 1.0::DOUBLE + 0.1::DOUBLE ELSE 1.0::DOUBLE END AS recommended_inventory,
+  inventory_on_hand < final_demand AS stockout_risk, inventory_on_hand > final_demand * 2.0::DOUBLE AS overstock_risk
+FROM shifted
+"""

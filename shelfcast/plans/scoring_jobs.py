@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import pathlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from shelfcast.operators import features as feats
 from shelfcast.operators import rules as rules_ops
 from shelfcast.plans import memo, scoring
 from shelfcast.session import work_dir
-from shelfcast.sources.schemas import KEY
-from shelfcast.sources.tables import input_version, read_table
+from shelfcast.sources.schemas import KEY, OPTIONAL_TABLES, RETAIL_TABLES
+from shelfcast.sources.tables import input_version, load_catalog, read_table
 
 
 @functools.cache
@@ -33,13 +34,13 @@ def _code_version() -> str:
     return digest.hexdigest()[:12]
 
 
-def run_folder(spark: SparkSession, root: str, kind: str) -> str:
+def run_folder(spark: SparkSession, root: str, kind: str, tables: Sequence[str] = RETAIL_TABLES) -> str:
     """A stable output folder for runs over ``root`` with this library version.
 
     A rerun replaces the previous run; changed input files or another library
     version get a folder of their own.
     """
-    tag = hashlib.sha1("|".join([root.rstrip("/"), _code_version(), input_version(spark, root)]).encode()).hexdigest()[:12]
+    tag = hashlib.sha1("|".join([root.rstrip("/"), _code_version(), input_version(spark, root, tables)]).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/shelfcast/{kind}/{tag}"
 
 
@@ -155,6 +156,49 @@ def write_forecast_outputs(spark: SparkSession, root: str) -> DataFrame:
     return out["dashboard"]
 
 
+def score_core_tables_only(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run of a retailer that keeps sales and stores alone; the dashboard table as written.
+
+    Every other table counts as missing, also when it exists: no promotions,
+    events, weather or reviews, the demand proxies equal the units sold, and
+    orders take seven days.
+    """
+    tables = load_catalog(spark, root, names=["sales_history", "stores"])
+    out = scoring.write_outputs(spark, scoring.stand_in_scored(tables), run_folder(spark, root, "core_run"))
+    return out["dashboard"]
+
+
+OPTIONAL_RUN_COLUMNS = [
+    *KEY,
+    "price_index",
+    "regular_price",
+    "promo_price",
+    "signal_strength",
+    "predicted_units",
+    "adjusted_demand",
+    "recommended_inventory",
+    "stockout_risk",
+    "overstock_risk",
+]
+
+
+def score_with_optional_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run with a price index, live demand spikes and generic review scores.
+
+    The price index moves the regular price, a strong live signal raises the
+    demand before inventory is sized, and the mean review score of a store and
+    product takes the place of the review log.
+    """
+    names = [n for n in RETAIL_TABLES if n != "reviewer_edits"] + OPTIONAL_TABLES
+    tables = load_catalog(spark, root, names=names)
+    review = tables.pop("forecast_review")
+    bias = None if review is None else feedback.reviewer_bias(feedback.review_corrections(review))
+    scored = scoring.score_panel(scoring.stand_in_prediction(scoring.wide_rows(tables)), bias)
+    scored = scored.withColumns({c: F.lit(0.0) for c in ("price_index", "signal_strength") if c not in scored.columns})
+    out = scoring.write_outputs(spark, scored, run_folder(spark, root, "optional_run", names))
+    return out["full"].select(*OPTIONAL_RUN_COLUMNS)
+
+
 def run_summary_counts(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows, stockout risks and overstock risks of a run."""
     return scoring.run_summary(dashboard_rows(spark, root))

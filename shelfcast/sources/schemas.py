@@ -87,6 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "demand_volatility": SIGNAL,
     "price_history": SIGNAL,
     "realtime_signals": SIGNAL,
+    "forecast_review": SIGNAL,
     "reviewer_edits": T.StructType(
         _KEY_FIELDS
         + [
@@ -116,6 +117,9 @@ RETAIL_TABLES = [
     "reviewer_edits",
 ]
 
+# Daily signals that a run uses only when asked to.
+OPTIONAL_TABLES = ["price_history", "realtime_signals", "forecast_review"]
+
 # Output tables of a scoring run: the dashboard (and alerts) column list and
 # the narrow forecast list.
 DASHBOARD_COLUMNS = [

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-from shelfcast.sources.schemas import RETAIL_TABLES
+from shelfcast.sources.schemas import OPTIONAL_TABLES, RETAIL_TABLES
 
 
 def data_root(scale: str) -> str:
@@ -20,7 +20,7 @@ def data_root(scale: str) -> str:
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RETAIL_TABLES:
+    for name in RETAIL_TABLES + OPTIONAL_TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
