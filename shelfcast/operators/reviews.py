@@ -101,17 +101,21 @@ def current_reviews(spark: SparkSession, base: str) -> DataFrame | None:
     return None if current is None else current.select(*REVIEW_COLUMNS)
 
 
-def upsert_batch(spark: SparkSession, decisions: DataFrame, batch_id: int, base: str) -> DataFrame | None:
+PERIOD_COL = "period"
+
+
+def upsert_batch(spark: SparkSession, decisions: DataFrame, batch_id: int, base: str, period: str = "month") -> DataFrame | None:
     """Append a decision batch to the log and merge it into the current table; returns that table.
 
     The log under ``base/decision_log`` is partitioned by batch id and only
     this batch's partition is (re)written, so every earlier batch stays and a
     replayed batch replaces itself.  The current table under ``base/current``
-    is partitioned by forecast date: a batch reads and replaces the dates it
-    touches and no others, and the replaced files go.
+    is partitioned by the ``period`` (``month``, ``week`` or ``day``; always the
+    same for one table) of the forecast date: a batch reads and replaces the
+    periods it touches and no others, and the replaced files go.
 
-    The merged dates are first written under ``base/pending`` and marked as
-    complete.  If the run ends while dates are being replaced, the replayed batch
+    The merged periods are first written under ``base/pending`` and marked as
+    complete.  If the run ends while they are being replaced, the replayed batch
     finds them there, so no decision is lost.
     """
     batch = decisions.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
@@ -121,12 +125,13 @@ def upsert_batch(spark: SparkSession, decisions: DataFrame, batch_id: int, base:
     if ready is None or ready.first()[0] != batch_id:
         batch = spark.read.parquet(f"{base}/decision_log").filter(F.col(BATCH_COL) == batch_id).select(*cols)
         current = _stored(spark, f"{base}/current")
+        start = F.date_trunc(period, "date").cast("date").alias(PERIOD_COL)
         if current is not None:
-            touched = batch.select("date").distinct()  # at most the days of the calendar
-            current = current.select(*cols).join(F.broadcast(touched), "date", "left_semi")
-        upsert_reviews(current, batch).select(*cols).write.mode("overwrite").parquet(f"{base}/pending")
+            touched = batch.select(start).distinct()  # at most the days of the calendar
+            current = current.join(F.broadcast(touched), PERIOD_COL, "left_semi").select(*cols)
+        upsert_reviews(current, batch).select(*cols, start).write.mode("overwrite").parquet(f"{base}/pending")
         spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{base}/pending_batch")
-    _replace_partitions(spark.read.parquet(f"{base}/pending").repartition("date"), "date", f"{base}/current")
+    _replace_partitions(spark.read.parquet(f"{base}/pending").hint("rebalance", PERIOD_COL), PERIOD_COL, f"{base}/current")
     return current_reviews(spark, base)
 
 

@@ -91,7 +91,7 @@ def test_a_stream_scores_an_added_file_alone(spark, shop, scratch):
 
 
 @pytest.mark.parametrize("job, kind", [(review_jobs.upsert_review_decisions, "reviews"), (jobs.stream_review_decisions, "review_stream/state")])
-def test_a_review_batch_replaces_only_its_dates(spark, shop, job, kind):
+def test_a_review_batch_replaces_only_its_month(spark, shop, job, kind):
     job(spark, shop)
     kind, _, inner = kind.partition("/")
     base = f"{scoring_jobs.state_folder(spark, shop, kind)}/{inner}".rstrip("/").removeprefix("file:")
@@ -100,7 +100,7 @@ def test_a_review_batch_replaces_only_its_dates(spark, shop, job, kind):
     day = dt.date(2024, 5, 2)
     arrive(shop, "reviewer_edits", "part-1", {"date": day, "status": "edited", "reviewed_at": dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)})
     current = job(spark, shop)
-    assert {f.split("/")[0] for f in before ^ files()} == {f"date={day}"}
+    assert {f.split("/")[0] for f in before ^ files()} == {"period=2024-05-01"}
     assert diff(rows_of_spark(current), rows_of_spark(review_jobs.latest_reviews(spark, shop))) is None
     log = spark.read.parquet(f"{base}/decision_log").groupBy("batch_id").count().orderBy("batch_id").collect()
     assert [r.batch_id for r in log] == [0, 1] and log[1][1] == 6
@@ -111,9 +111,9 @@ def test_a_review_batch_replaces_only_its_dates(spark, shop, job, kind):
 def test_an_interrupted_replacement_is_finished_on_replay(spark, scratch):
     columns = "date date, store_id bigint, product_id bigint, predicted_units double, adjusted_units double, status string, reviewer_notes string, reviewed_by string, reviewed_at timestamp, _ord bigint"
     row = lambda day, units, at: (dt.date(2024, 1, day), 1, 1, 1.0, units, "edited", "", "rv", dt.datetime(2024, 2, at), at)
-    reviews.upsert_batch(spark, spark.createDataFrame([row(1, 5.0, 1), row(2, 6.0, 1)], columns), 0, scratch)
+    reviews.upsert_batch(spark, spark.createDataFrame([row(1, 5.0, 1), row(2, 6.0, 1)], columns), 0, scratch, "day")
     late = spark.createDataFrame([row(2, 4.0, 2)], columns)
-    reviews.upsert_batch(spark, late, 1, scratch)
-    shutil.rmtree(f"{scratch}/current/date=2024-01-02")  # as if the run had ended between removal and replacement
-    current = reviews.upsert_batch(spark, late, 1, scratch)
+    reviews.upsert_batch(spark, late, 1, scratch, "day")
+    shutil.rmtree(f"{scratch}/current/period=2024-01-02")  # as if the run had ended between removal and replacement
+    current = reviews.upsert_batch(spark, late, 1, scratch, "day")
     assert sorted((r.date.day, r.adjusted_units) for r in current.collect()) == [(1, 5.0), (2, 4.0)]
