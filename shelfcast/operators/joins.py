@@ -174,30 +174,3 @@ def volatility_profile(
             F.lit(0),
         ).alias("high_volatility"),
     )
-
-
-def join_capacity(df: DataFrame, store_capacity: DataFrame | None, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Safety-stock days and reorder point per pair; 7 and 14 when there is no capacity table."""
-    if store_capacity is None:
-        return df.withColumn("safety_stock_days", F.lit(7.0)).withColumn("reorder_point", F.lit(14.0))
-    prof = capacity_profile(store_capacity, rules).select(*PAIR, "safety_stock_days", "reorder_point")
-    return _left(df, prof, PAIR)
-
-
-def join_supplier(df: DataFrame, supplier: DataFrame | None, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Average supplier lead time and tariff flag per pair; the product's lead time and 0 without a table."""
-    if supplier is None:
-        lead = F.col("lead_time_days") if "lead_time_days" in df.columns else F.lit(7)
-        return df.withColumn("avg_lead_time_days", lead.cast("double")).withColumn(
-            "tariff_risk_flag", F.lit(0)
-        )
-    prof = supplier_profile(supplier, rules).select(*PAIR, "avg_lead_time_days", "tariff_risk_flag")
-    return _left(df, prof, PAIR)
-
-
-def join_volatility(df: DataFrame, volatility: DataFrame | None, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Volatility score per pair; the column stays absent without a table."""
-    if volatility is None:
-        return df
-    prof = volatility_profile(volatility, rules).select(*PAIR, "volatility_score")
-    return _left(df, prof, PAIR)

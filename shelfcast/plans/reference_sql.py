@@ -330,6 +330,8 @@ CLASSIFY_RISK_SQL = (
 
 WRITE_FORECAST_OUTPUTS_SQL = _ALL + "SELECT * FROM dashboard"
 
+SCORE_FROM_BUCKETED_TABLES_SQL = WRITE_FORECAST_OUTPUTS_SQL
+
 SELECT_ALERTS_SQL = _ALL + "SELECT * FROM alerts"
 
 RUN_SUMMARY_COUNTS_SQL = (

@@ -20,6 +20,7 @@ from shelfcast.operators import features as feats
 from shelfcast.operators import rules as rules_ops
 from shelfcast.plans import memo, scoring
 from shelfcast.session import work_dir
+from shelfcast.sources.buckets import bucketed_joins, bucketed_tables
 from shelfcast.sources.schemas import KEY, OPTIONAL_TABLES, RETAIL_TABLES
 from shelfcast.sources.tables import input_version, load_catalog, read_table
 
@@ -156,6 +157,18 @@ def write_forecast_outputs(spark: SparkSession, root: str) -> DataFrame:
     return out["dashboard"]
 
 
+def score_from_bucketed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The run of ``write_forecast_outputs`` over landed tables whose joins shuffle no sales rows.
+
+    For folders that are scored often: the tables are dealt into buckets once,
+    when new files have arrived, and every run after that joins them in place.
+    """
+    tables = bucketed_tables(spark, root, f"{work_dir(spark)}/shelfcast/bucketed")
+    with bucketed_joins(spark):
+        out = scoring.write_outputs(spark, scoring.stand_in_scored(tables), run_folder(spark, root, "bucketed_run"))
+    return out["dashboard"]
+
+
 def score_core_tables_only(spark: SparkSession, root: str) -> DataFrame:
     """The daily run of a retailer that keeps sales and stores alone; the dashboard table as written.
 

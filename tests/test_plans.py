@@ -5,7 +5,9 @@ import io
 
 from compare import data_root
 
+from shelfcast.operators import joins
 from shelfcast.plans import report_jobs, review_jobs, scoring_jobs
+from shelfcast.sources.buckets import bucketed_joins, bucketed_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -22,6 +24,24 @@ def test_scoring_runs_without_python(spark):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_bucketed_tables_join_without_shuffling_sales(spark, scratch):
+    tables = bucketed_tables(spark, data_root("sf0.001"), scratch, 3)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with bucketed_joins(spark):
+        pairs = [joins.capacity_profile(tables["store_capacity"]), joins.volatility_profile(tables["demand_volatility"])]
+        joined = joins.join_promotions(
+            joins.join_daily_signals(tables["sales_history"], tables["feature_store"], tables["web_traffic_signals"]), tables["promotions"]
+        )
+        try:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            for profile in pairs:
+                joined = joined.join(profile, ["store_id", "product_id"], "left")
+            text = plan_text(joined)
+            assert text.count("SortMergeJoin") >= 5 and "Exchange" not in text
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_dimensions_are_broadcast(spark):
     text = plan_text(scoring_jobs.dashboard_rows(spark, data_root("sf0.001")))
     assert text.count("BroadcastHashJoin") >= 4
