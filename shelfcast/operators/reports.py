@@ -3,14 +3,15 @@
 Each report is an aggregate that Spark computes with partial (map-side)
 aggregation; only the small result reaches the caller.  Reports take input
 already scoped by ``filter_scope`` and a demand measure from
-``resolve_demand``.
+``resolve_demand``.  Those that sum, count or average also take rows of the
+daily rollup (see ``rollup``), which they know by its column ``rows``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -58,6 +59,20 @@ def resolve_demand(df: DataFrame, alias: str = "f") -> DataFrame:
     return df.withColumn(alias, F.col(demand_column(df)).cast("double"))
 
 
+def _rows(df: DataFrame, where: Column | None = None) -> Column:
+    """How many scored rows ``df`` stands for, all or those that meet ``where``."""
+    if "rows" in df.columns:
+        counted = F.col("rows") if where is None else F.when(where, F.col("rows"))
+        return F.coalesce(F.sum(counted), F.lit(0))
+    return F.count(F.lit(1)) if where is None else F.count_if(where)
+
+
+def _mean_demand(df: DataFrame) -> Column:
+    """The mean demand over the scored rows that ``df`` stands for."""
+    f = F.col(demand_column(df)).cast("double")
+    return F.try_divide(F.sum(f), F.sum("demand_rows")) if "demand_rows" in df.columns else F.avg(f)
+
+
 def _last_date(df: DataFrame):
     """The latest non-null date, as a scalar subquery evaluated once."""
     return df.select(F.max("date")).scalar()
@@ -90,7 +105,13 @@ def overview_kpis(df: DataFrame, last=None) -> DataFrame:
 
 
 def overview_risk_counts(alerts: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Rows whose demand exceeds stock, and rows whose stock exceeds ``factor`` x demand."""
+    """Rows whose demand exceeds stock, and rows whose stock exceeds ``factor`` x demand.
+
+    A rollup has these counts already, for the factor it was built with.
+    """
+    if "short_rows" in alerts.columns:
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        return alerts.agg(total("short_rows").alias("stockout_rows"), total("ample_rows").alias("overstock_rows"))
     f = F.col(demand_column(alerts)).cast("double")
     inv = F.col("inventory_on_hand").cast("double")
     return alerts.agg(
@@ -141,15 +162,15 @@ def alert_breakdown(alerts: DataFrame) -> DataFrame:
     """Stockout and overstock alert counts and the number of distinct cities affected."""
     k = alert_kinds(alerts)
     return k.agg(
-        F.count_if(F.col("alert_type") == "Stockout").alias("stockouts"),
-        F.count_if(F.col("alert_type") == "Overstock").alias("overstocks"),
+        _rows(k, F.col("alert_type") == "Stockout").alias("stockouts"),
+        _rows(k, F.col("alert_type") == "Overstock").alias("overstocks"),
         F.countDistinct("city").alias("cities"),
     )
 
 
 def alerts_by_city(alerts: DataFrame) -> DataFrame:
     """Alert counts per (city, alert type), in one pass over the alerts."""
-    return alert_kinds(alerts).groupBy("city", "alert_type").agg(F.count(F.lit(1)).alias("alerts"))
+    return alert_kinds(alerts).groupBy("city", "alert_type").agg(_rows(alerts).alias("alerts"))
 
 
 PROMO_WORDS = ["promo", "discount", "sale", "offer", "bogo", "coupon", "deal"]
@@ -185,8 +206,7 @@ def infer_promo_event_flags(df: DataFrame) -> DataFrame:
 
 
 def average_by(df: DataFrame, key: str) -> DataFrame:
-    f = F.col(demand_column(df)).cast("double")
-    return df.groupBy(key).agg(F.avg(f).alias("avg_demand"), F.count(F.lit(1)).alias("rows")).orderBy(key)
+    return df.groupBy(key).agg(_mean_demand(df).alias("avg_demand"), _rows(df).alias("rows")).orderBy(key)
 
 
 def promotion_effect(df: DataFrame) -> DataFrame:
@@ -204,9 +224,8 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 def weekday_profile(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Average demand per weekday: always seven rows from Monday, null for empty days."""
-    f = F.col(demand_column(df)).cast("double")
     per_day = df.filter(F.col("date").isNotNull()).groupBy(F.weekday("date").alias("day_index")).agg(
-        F.avg(f).alias("avg_demand")
+        _mean_demand(df).alias("avg_demand")
     )
     spine = spark.createDataFrame(list(enumerate(WEEKDAYS)), "day_index int, day_name string")
     return spine.join(F.broadcast(per_day.withColumn("day_index", F.col("day_index").cast("int"))), "day_index", "left").select(
@@ -219,14 +238,13 @@ SEASON_MONTHS = [11, 12, 1, 2]
 
 def season_comparison(df: DataFrame, months: list[int] | None = None) -> DataFrame:
     """Average demand in the season months against the rest; empty unless both sides have rows."""
-    f = F.col(demand_column(df)).cast("double")
     season = F.when(F.month("date").isin(months or SEASON_MONTHS), F.lit("in_season")).otherwise(
         F.lit("off_season")
     )
     per = (
         df.filter(F.col("date").isNotNull())
         .groupBy(season.alias("season"))
-        .agg(F.avg(f).alias("avg_demand"), F.count(F.lit(1)).alias("rows"))
+        .agg(_mean_demand(df).alias("avg_demand"), _rows(df).alias("rows"))
     )
     # A window over the (at most two) result rows tells whether both seasons
     # have data without running the input a second time.
@@ -236,8 +254,7 @@ def season_comparison(df: DataFrame, months: list[int] | None = None) -> DataFra
 
 def top_products(df: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` products with the highest average demand, ties to the smaller id."""
-    f = F.col(demand_column(df)).cast("double")
-    per = df.groupBy("product_id").agg(F.avg(f).alias("avg_demand"))
+    per = df.groupBy("product_id").agg(_mean_demand(df).alias("avg_demand"))
     top = per.orderBy(F.col("avg_demand").desc_nulls_last(), F.col("product_id")).limit(k)
     rank = Window.orderBy(F.col("avg_demand").desc_nulls_last(), F.col("product_id"))
     return top.select(F.row_number().over(rank).cast("int").alias("rank"), "product_id", "avg_demand")

@@ -1,7 +1,9 @@
 """Dashboard report jobs over a stand-in scoring run, each ``(spark, root) -> DataFrame``.
 
-Reports read the scored rows as a lazy plan: Catalyst prunes the run down to
-the columns a report needs and pushes its filters as far as the joins allow.
+Reports of sums, counts and means read the daily rollup, which is written once
+for a state of the input files.  Reports that list rows read the scored rows as a
+lazy plan: Catalyst prunes the run down to the columns a report needs and pushes
+its filters as far as the joins allow.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import joins, reports
+from shelfcast.operators import joins, reports, rollup
 from shelfcast.operators import model as model_ops
 from shelfcast.plans.scoring_jobs import (
     alert_rows,
@@ -21,6 +23,7 @@ from shelfcast.plans.scoring_jobs import (
     scored_rows,
     write_forecast_outputs,
 )
+from shelfcast.session import run_once
 from shelfcast.sources.schemas import DASHBOARD_COLUMNS, KEY
 from shelfcast.sources.tables import load_catalog, read_table
 
@@ -32,39 +35,49 @@ SCOPE_END = dt.date(2024, 3, 31)
 INSIGHT_SAMPLE_ROWS = 50_000
 
 
-def _last_sales_date(spark: SparkSession, root: str):
-    """The latest sales date, read from the sales table alone (the scored rows carry the same dates)."""
-    return read_table(spark, root, "sales_history").select(F.max("date")).scalar()
+def _rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rollup of the present input files, written by the first report that asks for it."""
+    path = run_folder(spark, root, "daily_rollup")
+    run_once(spark, path, lambda: rollup.daily_rollup(scored_rows(spark, root)).write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
+def _days(spark: SparkSession, root: str) -> DataFrame:
+    return _rollup(spark, root).filter("level = 'day'")
+
+
+def _alert_days(spark: SparkSession, root: str) -> DataFrame:
+    return _days(spark, root).filter("stockout_risk OR overstock_risk")
 
 
 def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Distinct stores and products, units over the last 30 days, demand over the last 7."""
-    return reports.overview_kpis(dashboard_rows(spark, root), _last_sales_date(spark, root))
+    return reports.overview_kpis(_rollup(spark, root))
 
 
 def overview_risk_counts(spark: SparkSession, root: str) -> DataFrame:
     """Alert rows whose demand exceeds stock, and those with stock above 1.5 x demand."""
-    return reports.overview_risk_counts(alert_rows(spark, root))
+    return reports.overview_risk_counts(_alert_days(spark, root))
 
 
 def recent_demand_trend(spark: SparkSession, root: str) -> DataFrame:
     """Total demand per day over the last 30 days."""
-    return reports.recent_demand_trend(dashboard_rows(spark, root), 30, _last_sales_date(spark, root))
+    return reports.recent_demand_trend(_days(spark, root), 30)
 
 
 def daily_demand_history(spark: SparkSession, root: str) -> DataFrame:
     """Total adjusted demand and units sold per day."""
-    return reports.daily_demand_history(dashboard_rows(spark, root))
+    return reports.daily_demand_history(_days(spark, root))
 
 
 def alert_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Stockout and overstock alert counts and the cities they touch."""
-    return reports.alert_breakdown(alert_rows(spark, root))
+    return reports.alert_breakdown(_alert_days(spark, root))
 
 
 def alerts_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Stockout and overstock alerts per city."""
-    return reports.alerts_by_city(alert_rows(spark, root))
+    return reports.alerts_by_city(_alert_days(spark, root))
 
 
 def infer_promo_event_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -74,27 +87,27 @@ def infer_promo_event_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def promotion_effect(spark: SparkSession, root: str) -> DataFrame:
     """Average adjusted demand with and without a promotion (all rows)."""
-    return reports.promotion_effect(dashboard_rows(spark, root))
+    return reports.promotion_effect(_days(spark, root))
 
 
 def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Average adjusted demand per weekday, seven rows from Monday."""
-    return reports.weekday_profile(spark, dashboard_rows(spark, root))
+    return reports.weekday_profile(spark, _days(spark, root))
 
 
 def event_effect(spark: SparkSession, root: str) -> DataFrame:
     """Average adjusted demand with and without a local event (all rows)."""
-    return reports.event_effect(scored_rows(spark, root).select("adjusted_demand", "event_flag"))
+    return reports.event_effect(_days(spark, root))
 
 
 def season_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Average adjusted demand in November-February against the rest of the year."""
-    return reports.season_comparison(dashboard_rows(spark, root))
+    return reports.season_comparison(_days(spark, root))
 
 
 def top_products_by_demand(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen products with the highest average adjusted demand."""
-    return reports.top_products(dashboard_rows(spark, root), 15)
+    return reports.top_products(_rollup(spark, root).filter("level = 'product'"), 15)
 
 
 def alert_details(spark: SparkSession, root: str) -> DataFrame:

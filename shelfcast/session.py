@@ -9,8 +9,10 @@ private folder of its own, created for the purpose.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # Settings every job relies on: UTC dates and timestamps, adaptive execution
 # (runtime re-planning, partition coalescing and skew-join splitting).
@@ -38,6 +40,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def run_once(spark: SparkSession, path: str, write: Callable[[], object]) -> str:
+    """``path``, after ``write`` has filled it; an earlier ``write`` that finished is not repeated.
+
+    The mark beside ``path`` is written last, so half-written output is never used.
+    """
+    try:
+        spark.read.parquet(f"{path}_done")
+    except AnalysisException:
+        write()
+        spark.range(1).write.mode("overwrite").parquet(f"{path}_done")
+    return path
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, models and checkpoints.
 
