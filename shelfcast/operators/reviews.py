@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -218,33 +218,63 @@ def review_progress(queue: DataFrame) -> DataFrame:
     )
 
 
+QUEUE_ORDER = ["date", "store_id", "product_id", "predicted_units", "adjusted_demand", "status"]
+RANGE_COL = "range_no"
+
+
+def queue_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in QUEUE_ORDER]
+
+
 def review_page(queue: DataFrame, page: int, size: int = 15) -> DataFrame:
     """One page of the ordered queue with 1-based row numbers; an out-of-range page falls back to 0.
 
     The page is taken with a top-k sort bounded by the end of the page (each
     task keeps at most ``(page + 1) x size`` rows), and row numbers are
-    assigned over those few rows only.
+    assigned over those few rows only.  To turn many pages, write the queue with
+    ``write_review_ranges`` and read them with ``page_of_ranges``.
     """
-    n = queue.count()
-    pages = max(1, -(-n // size))
-    p = page if 0 <= page < pages else 0
-    order = [
-        F.col("date").asc_nulls_last(),
-        F.col("store_id").asc(),
-        F.col("product_id").asc(),
-        F.col("predicted_units").asc_nulls_last(),
-        F.col("adjusted_demand").asc_nulls_last(),
-        F.col("status").asc_nulls_last(),
-    ]
-    ranked = queue.orderBy(*order).offset(p * size).limit(size)
-    w = Window.orderBy(*order)
-    return ranked.select(
-        (F.row_number().over(w) + F.lit(p * size)).cast("long").alias("row_no"),
-        *KEY,
-        "predicted_units",
-        "adjusted_demand",
-        "status",
-    )
+    return _page(queue, _start(queue.count(), page, size), size, 0)
+
+
+def _start(rows: int, page: int, size: int) -> int:
+    """How many rows come before the page."""
+    pages = max(1, -(-rows // size))
+    return (page if 0 <= page < pages else 0) * size
+
+
+def _page(queue: DataFrame, start: int, size: int, before: int) -> DataFrame:
+    """The ``size`` rows from ``start`` of the whole queue, of which ``queue`` leaves out the first ``before``."""
+    ranked = queue.orderBy(*queue_order()).offset(start - before).limit(size)
+    place = F.row_number().over(Window.orderBy(*queue_order()))
+    return ranked.select((place + F.lit(start)).cast("long").alias("row_no"), *QUEUE_ORDER)
+
+
+def write_review_ranges(queue: DataFrame, path: str, ranges: int) -> None:
+    """Write the queue as ``ranges`` consecutive stretches of its order, and how many rows each holds."""
+    spark = queue.sparkSession
+    dealt = queue.select(*QUEUE_ORDER).repartitionByRange(ranges, *queue_order()).withColumn(RANGE_COL, F.spark_partition_id())
+    dealt.write.mode("overwrite").partitionBy(RANGE_COL).parquet(f"{path}/rows")
+    counts = spark.read.schema(f"{RANGE_COL} int").parquet(f"{path}/rows").groupBy(RANGE_COL).agg(F.count(F.lit(1)).alias("rows"))
+    counts.write.mode("overwrite").parquet(f"{path}/counts")
+
+
+def page_of_ranges(spark: SparkSession, path: str, page: int, size: int = 15) -> DataFrame:
+    """One page of a queue written by ``write_review_ranges``: only the ranges that hold it are read."""
+    counts = spark.read.parquet(f"{path}/counts").orderBy(RANGE_COL).collect()  # one row per range
+    start = _start(sum(c["rows"] for c in counts), page, size)
+    held, before, passed = [], 0, 0
+    for count in counts:
+        if passed + count["rows"] <= start:
+            before = passed + count["rows"]
+        elif passed < start + size:
+            held.append(count[RANGE_COL])
+        passed += count["rows"]
+    columns = "date date, store_id bigint, product_id bigint, predicted_units double, adjusted_demand double, status string"
+    if not held:
+        return _page(spark.createDataFrame([], columns), 0, size, 0)
+    queue = spark.read.schema(f"{columns}, {RANGE_COL} int").parquet(f"{path}/rows")
+    return _page(queue.filter(F.col(RANGE_COL).isin(held)), start, size, before)
 
 
 def projection_values(accepted: DataFrame) -> DataFrame:

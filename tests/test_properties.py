@@ -103,6 +103,17 @@ def test_sample_is_exact_and_partition_free(spark):
     assert model_ops.sample_rows(df, 6000, 42).count() == 5000
 
 
+def test_sample_holds_the_smallest_draws(spark):
+    """Rows that repeat exactly share a draw, and only as many of them as fit are taken."""
+    df = spark.range(0, 4000).select((F.col("id") % 1500).alias("units_sold"), F.lit("x").alias("_draws"))
+    rows = df.withColumn("d", model_ops.draw(df, 42, "sample")).collect()
+    smallest = sorted(r.d for r in rows)
+    for n in (1, 2, 699, 700, 701, 3999):
+        sample = model_ops.sample_rows(df, n, 42)
+        assert sorted(r.d for r in sample.withColumn("d", model_ops.draw(df, 42, "sample")).collect()) == smallest[:n]
+    assert model_ops.sample_rows(df, 0, 42).count() == 0
+
+
 def test_split_share(spark):
     df = spark.range(0, 20000).withColumnRenamed("id", "_ord")
     share = model_ops.split_rows(df, 0.2, 42).filter(F.col("split") == "test").count() / 20000

@@ -1,10 +1,11 @@
 """Dashboard reports on a few made-up scored rows, from the rows and from their daily rollup."""
 
 import datetime as dt
+import glob
 
 import pytest
 
-from shelfcast.operators import reports, rollup
+from shelfcast.operators import reports, reviews, rollup
 
 D = dt.date
 COLUMNS = (
@@ -67,3 +68,18 @@ def test_no_rows(spark, source):
     assert values(reports.alert_breakdown(none)) == [(0, 0, 0)]
     assert values(reports.overview_risk_counts(none)) == [(0, 0)]
     assert values(reports.promotion_effect(none)) == values(reports.top_products(products.filter("false"))) == []
+
+
+def test_every_page_reads_its_own_range(spark, scratch):
+    rows = [(D(2024, 1, 1 + n % 28) if n % 9 else None, n % 5, n % 7, float(n % 3), 1.0, "pending") for n in range(200)]
+    queue = spark.createDataFrame(rows, "date date, store_id bigint, product_id bigint, predicted_units double, adjusted_demand double, status string")
+    reviews.write_review_ranges(queue, scratch, 6)
+    for page in (0, 1, 7, 13, 14, -1):
+        assert values(reviews.page_of_ranges(spark, scratch, page)) == values(reviews.review_page(queue, page))
+    first = values(reviews.page_of_ranges(spark, scratch, 0, 5))
+    for part in glob.glob(f"{scratch}/rows/{reviews.RANGE_COL}=[1-9]/*.parquet"):
+        with open(part, "wb") as file:
+            file.write(b"damaged for the test: a page of the first range never reads this")
+    assert values(reviews.page_of_ranges(spark, scratch, 0, 5)) == first
+    reviews.write_review_ranges(queue.filter("false"), scratch, 6)
+    assert values(reviews.page_of_ranges(spark, scratch, 3)) == []
