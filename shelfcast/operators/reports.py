@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfcast.functions.text import contains_any, truthy
 from shelfcast.session import work_dir
+from shelfcast.sources.schemas import MONTH_COL
 
 DEMAND_PREFERENCE = ["adjusted_demand", "predicted_units", "units_sold"]
 
@@ -31,7 +32,8 @@ def filter_scope(
     """Keep rows meeting every given filter; a filter on an absent column is ignored.
 
     City is compared as exact text; the date range is inclusive and drops
-    null dates.
+    null dates.  Of a table partitioned by month, only the months of the range
+    are read.
     """
     cond = F.lit(True)
     if city is not None and "city" in df.columns:
@@ -43,6 +45,9 @@ def filter_scope(
     if date_range is not None and "date" in df.columns:
         lo, hi = (F.lit(d).cast("date") for d in date_range)
         cond = cond & F.col("date").between(lo, hi)
+        if MONTH_COL in df.columns:
+            # A filter of its own: only then does it reach the listing of partitions.
+            df = df.filter(F.col(MONTH_COL).between(F.trunc(lo, "month"), hi))
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
@@ -343,12 +348,12 @@ def critical_alert_digest(alerts: DataFrame, top: int = 20) -> DataFrame:
 
 
 def read_report_source(
-    spark: SparkSession, paths: list[str], wanted: list[str], fmt: str = "parquet"
+    spark: SparkSession, paths: list[str], wanted: list[str], fmt: str = "parquet", **scope
 ) -> DataFrame | None:
     """The first output in ``paths`` that has at least one row, with the wanted columns it has.
 
-    ``date`` is parsed to a date (unparseable values null).  ``None`` when no
-    source has rows.
+    ``date`` is parsed to a date (unparseable values null).  ``scope`` is passed
+    to ``filter_scope``.  ``None`` when no source has rows.
     """
     for path in paths:
         try:
@@ -359,7 +364,7 @@ def read_report_source(
         if df.isEmpty():
             continue
         cols = [c for c in wanted if c in df.columns]
-        out = df.select(*cols)
+        out = (filter_scope(df, **scope) if scope else df).select(*cols)
         if "date" in cols:
             out = out.withColumn("date", F.try_to_date(F.col("date").cast("string")))
         return out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT_RULES, RuleConfig
 from shelfcast.operators import explain, feedback, reviews, rules as rules_ops
 from shelfcast.plans.panel import add_feature_columns, build_daily_panel
-from shelfcast.sources.schemas import DASHBOARD_COLUMNS, FORECAST_COLUMNS
+from shelfcast.sources.schemas import DASHBOARD_COLUMNS, FORECAST_COLUMNS, MONTH_COL
 
 
 def stand_in_prediction(df: DataFrame) -> DataFrame:
@@ -92,26 +92,39 @@ def write_outputs(spark: SparkSession, scored: DataFrame, out_dir: str, fmt: str
     """Write the full, dashboard, forecast and alerts tables, replacing any earlier run.
 
     The full table is written from the scoring plan; the three narrow tables
-    are projections and a filter of the written full table.  Every table is
-    written with its schema even when it has no rows.  A one-row run summary
-    (rows, stockout risks, overstock risks) is written beside them and logged.
+    are projections and a filter of the written full table.  They are partitioned
+    by ``sales_month``, so a report over a date range reads the months it touches
+    (see ``reports.filter_scope``).  Every table is written with its schema even
+    when it has no rows.  A one-row run summary (rows, stockout risks, overstock
+    risks) is written beside them and logged.  The returned tables have their
+    documented columns only.
     """
     base = out_dir.rstrip("/")
 
-    def _write(df: DataFrame, name: str) -> DataFrame:
+    def _write(df: DataFrame, name: str, by_month: bool = False) -> DataFrame:
         path = f"{base}/{name}"
-        writer = df.write.mode("overwrite")
+        columns = df.columns
+        if by_month:
+            df = df.withColumn(MONTH_COL, F.trunc("date", "month"))
+        if by_month and not df.isEmpty():  # without rows there would be no file to carry the schema
+            # Months are brought together, and large ones split, so that files stay few and even.
+            writer = df.hint("rebalance", MONTH_COL).write.partitionBy(MONTH_COL)
+        else:
+            writer = df.write
+        writer = writer.mode("overwrite")
         if fmt == "csv":
             writer.option("header", True).csv(path)
-            return spark.read.option("header", True).schema(df.schema).csv(path)
-        writer.parquet(path)
-        return spark.read.parquet(path)
+            written = spark.read.option("header", True).schema(df.schema).csv(path)
+        else:
+            writer.parquet(path)
+            written = spark.read.schema(df.schema).parquet(path)
+        return written.select(*columns)
 
     full = _write(scored, "full")
     out = {"full": full}
-    out["dashboard"] = _write(dashboard(full), "dashboard")
-    out["forecast"] = _write(forecast(full), "forecast")
-    out["alerts"] = _write(explain.select_alerts(dashboard(full)), "alerts")
+    out["dashboard"] = _write(dashboard(full), "dashboard", by_month=True)
+    out["forecast"] = _write(forecast(full), "forecast", by_month=True)
+    out["alerts"] = _write(explain.select_alerts(dashboard(full)), "alerts", by_month=True)
     out["summary"] = _write(run_summary(out["dashboard"]), "summary")
     summary = out["summary"].first()
     log.info(

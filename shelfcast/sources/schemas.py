@@ -147,6 +147,9 @@ DASHBOARD_COLUMNS = [
     "volatility_score",
 ]
 
+# The first day of a row's month, by which these outputs are partitioned.
+MONTH_COL = "sales_month"
+
 FORECAST_COLUMNS = [
     "date",
     "city",

@@ -1,12 +1,15 @@
 """Physical-plan checks: no Python on the rows, broadcast dimensions, pruned and pushed scans."""
 
 import contextlib
+import datetime as dt
+import glob
 import io
 
 from compare import data_root
+from pyspark.sql import functions as F
 
-from shelfcast.operators import joins
-from shelfcast.plans import report_jobs, review_jobs, scoring_jobs
+from shelfcast.operators import joins, reports
+from shelfcast.plans import report_jobs, review_jobs, scoring, scoring_jobs
 from shelfcast.sources.buckets import bucketed_joins, bucketed_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -24,6 +27,21 @@ def test_scoring_runs_without_python(spark):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_thirty_days_of_outputs_read_two_months(spark, scratch):
+    scoring.write_outputs(spark, scoring_jobs.scored_rows(spark, data_root("sf0.001")), scratch)
+    days = (dt.date(2024, 1, 20), dt.date(2024, 2, 18))
+    for name in ("dashboard", "forecast", "alerts"):
+        source = reports.read_report_source(spark, [f"{scratch}/{name}"], ["date", "store_id", "adjusted_demand"], date_range=days)
+        found = sorted(map(str, source.collect()))
+        whole = spark.read.parquet(f"{scratch}/{name}").filter(F.col("date").between(*days)).select("date", "store_id", "adjusted_demand")
+        assert found == sorted(map(str, whole.collect())) and found
+        for part in glob.glob(f"{scratch}/{name}/sales_month=*/*.parquet"):
+            if "2024-01" not in part and "2024-02" not in part:
+                with open(part, "wb") as file:
+                    file.write(b"damaged for the test: other months are never read")
+        assert sorted(map(str, source.collect())) == found
+
+
 def test_bucketed_tables_join_without_shuffling_sales(spark, scratch):
     tables = bucketed_tables(spark, data_root("sf0.001"), scratch, 3)
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
