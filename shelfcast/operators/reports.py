@@ -319,9 +319,13 @@ def is_critical(alerts: DataFrame) -> DataFrame:
     return alerts
 
 
-def digest_of(crit: DataFrame, top: int = 20) -> DataFrame:
-    """Digest rows of already-critical alerts: the first ``top`` with position, total and overflow."""
-    total = crit.select(F.count(F.lit(1))).scalar()
+def digest_of(crit: DataFrame, top: int = 20, total: Column | None = None) -> DataFrame:
+    """Digest rows of already-critical alerts: the first ``top`` with position, total and overflow.
+
+    ``total`` is their number where a smaller table knows it (a scalar column);
+    otherwise ``crit`` is counted.
+    """
+    total = crit.select(F.count(F.lit(1))).scalar() if total is None else total
     cols = ["product_id", "store_id", "city", "inventory_on_hand", "adjusted_demand", "reason_flags"]
     tie = [F.col(c).asc_nulls_last() for c in ("city", "inventory_on_hand", "reason_flags")]
     first = crit.orderBy(*alert_order(), *tie).limit(top)
@@ -334,17 +338,19 @@ def digest_of(crit: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def critical_alert_digest(alerts: DataFrame, top: int = 20) -> DataFrame:
+def critical_alert_digest(alerts: DataFrame, top: int = 20, total: Column | None = None) -> DataFrame:
     """Total critical stockout alerts, the first ``top`` in detail, and the overflow count.
 
-    The critical rows are checkpointed once (to the session's checkpoint
-    folder), so the total and the top rows are read from that copy instead
-    of running the scoring plan behind ``alerts`` twice.
+    With a known ``total`` the alerts are read once and only ``top`` rows of each
+    task are kept.  Without it the critical rows are checkpointed, so that the plan
+    behind ``alerts`` does not run a second time to count them.
     """
     cols = ["date", "store_id", "product_id", "city", "inventory_on_hand", "adjusted_demand", "reason_flags"]
-    work_dir(alerts.sparkSession)
-    crit = is_critical(alerts).select(*cols).checkpoint(eager=True)
-    return digest_of(crit, top)
+    crit = is_critical(alerts).select(*cols)
+    if total is None:
+        work_dir(alerts.sparkSession)
+        crit = crit.checkpoint(eager=True)
+    return digest_of(crit, top, total)
 
 
 def read_report_source(

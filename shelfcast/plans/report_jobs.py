@@ -117,7 +117,9 @@ def alert_details(spark: SparkSession, root: str) -> DataFrame:
 
 def critical_alert_digest(spark: SparkSession, root: str) -> DataFrame:
     """Critical stockout alerts: total, the first twenty, and the overflow."""
-    return reports.critical_alert_digest(alert_rows(spark, root), 20)
+    stockouts = _days(spark, root).filter("stockout_risk")
+    total = stockouts.select(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
+    return reports.critical_alert_digest(alert_rows(spark, root), 20, total)
 
 
 def _most_frequent(df: DataFrame, col: str):
