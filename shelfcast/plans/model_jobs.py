@@ -114,17 +114,23 @@ def score_from_saved_model(spark: SparkSession, root: str) -> DataFrame:
     return model_ops.predict(model, fm).select(*KEY, "predicted_units")
 
 
-def model_scored_rows(spark: SparkSession, root: str, tables: dict | None = None) -> DataFrame:
+def model_scored_rows(spark: SparkSession, root: str, saved_model: str | None = None) -> DataFrame:
     """Every sales row scored by the demand model, then rules, feedback, labels and risk."""
-    t = tables or all_tables(spark, root)
-    model = demand_model(spark, root).model
+    t = all_tables(spark, root)
+    model = model_ops.load_model(saved_model) if saved_model else demand_model(spark, root).model
     predicted = model_ops.predict(model, scoring.wide_rows(t))
     return scoring.score_panel(predicted, scoring.bias_from_log(t.get("reviewer_edits")))
 
 
-def score_demand_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The daily run with the demand model: score, write the four outputs, return the dashboard."""
-    out = scoring.write_outputs(spark, model_scored_rows(spark, root), run_folder(spark, root, "model_run"))
+def score_demand_batch(spark: SparkSession, root: str, saved_model: str | None = None) -> DataFrame:
+    """The daily run with the demand model: score, write the four outputs, return the dashboard.
+
+    The model is the one that ``train_demand_model`` fits on these input files; it
+    is fitted here if that has not been done.  ``saved_model`` names the folder of
+    another model to use instead, such as last month's.
+    """
+    scored = model_scored_rows(spark, root, saved_model)
+    out = scoring.write_outputs(spark, scored, run_folder(spark, root, "model_run"))
     return out["dashboard"]
 
 

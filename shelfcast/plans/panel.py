@@ -153,7 +153,7 @@ def join_side_tables(
     for name in ("feature_store", "price_history", "web_traffic_signals", "realtime_signals", "promotions"):
         if name in sides:
             df = attach(df, name)
-    if discount_unit == "auto" and "promotions" in sides:
+    if isinstance(discount_unit, str) and discount_unit == "auto" and "promotions" in sides:
         discount_unit = joins.discount_in_percent(sales, sides["promotions"], rules)
     df = clean.normalize_discount(df, unit=discount_unit, rules=rules)
     if "stores" in sides:

@@ -712,3 +712,50 @@ SELECT date, store_id, product_id, price_index, regular AS regular_price,
   inventory_on_hand < final_demand AS stockout_risk, inventory_on_hand > final_demand * 2.0::DOUBLE AS overstock_risk
 FROM shifted
 """
+
+_SETTLED = """WITH settled AS (SELECT * EXCLUDE (_o) FROM (SELECT *, row_number() OVER () AS _o FROM sales_history)
+  WHERE date IS NOT NULL QUALIFY row_number() OVER (PARTITION BY date, store_id, product_id ORDER BY _o DESC) = 1)"""
+
+RECONCILE_SALES_HISTORY_SQL = _SETTLED + " SELECT * FROM settled"
+
+STOCKOUT_RATE_BY_STORE_SQL = _SETTLED + """,
+monthly AS (SELECT store_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS sales_days,
+  count(*) FILTER (WHERE stockout_flag = 1) AS stockout_days FROM settled GROUP BY ALL)
+SELECT m.*, stockout_days / sales_days AS stockout_rate,
+  CAST(1 + (SELECT count(*) FROM monthly o WHERE o.month = m.month
+    AND o.stockout_days / o.sales_days > m.stockout_days / m.sales_days) AS INTEGER) AS stockout_rank
+FROM monthly m
+"""
+
+CAMPAIGN_UPLIFT_SQL = _SETTLED + """,
+named AS (SELECT date, store_id, product_id, coalesce(nullif(lower(trim(campaign_name)), ''), 'unknown') AS campaign
+  FROM (SELECT *, row_number() OVER () AS _o FROM promotions)
+  QUALIFY row_number() OVER (PARTITION BY date, store_id, product_id ORDER BY _o) = 1),
+sold AS (SELECT s.*, n.campaign FROM settled s LEFT JOIN named n USING (date, store_id, product_id)
+  WHERE s.units_sold IS NOT NULL),
+normal AS (SELECT store_id, product_id, avg(units_sold) AS normal FROM sold WHERE campaign IS NULL GROUP BY ALL),
+sums AS (SELECT campaign, count(*) AS promoted_rows, count(normal) AS compared_rows,
+  coalesce(CAST(sum(units_sold) FILTER (WHERE normal IS NOT NULL) AS BIGINT), 0) AS units,
+  coalesce(sum(normal), 0.0) AS expected_units
+  FROM sold LEFT JOIN normal USING (store_id, product_id) WHERE campaign IS NOT NULL GROUP BY campaign)
+SELECT *, CASE WHEN expected_units > 0 THEN 100.0::DOUBLE * (units / expected_units - 1.0::DOUBLE) END AS uplift_pct
+FROM sums
+"""
+
+REVIEWER_FORECAST_VALUE_SQL = (
+    "WITH accepted AS (" + ACCEPTED_REVIEWS_SQL + "), " + _SETTLED.removeprefix("WITH ") + """,
+errors AS (SELECT a.reviewed_by, abs(a.predicted_units - s.units_sold) AS model, abs(a.adjusted_units - s.units_sold) AS own
+  FROM accepted a LEFT JOIN settled s USING (date, store_id, product_id) WHERE a.status = 'edited')
+SELECT reviewed_by, count(*) AS edits, count(model + own) AS compared_edits,
+  avg(model) FILTER (WHERE own IS NOT NULL) AS model_mae, avg(own) FILTER (WHERE model IS NOT NULL) AS reviewer_mae,
+  count(*) FILTER (WHERE own < model) AS improved_edits, count(*) FILTER (WHERE own > model) AS worsened_edits
+FROM errors GROUP BY reviewed_by
+""")
+
+REPLENISHMENT_ORDERS_SQL = _ALL + """,
+current AS (SELECT * FROM scored WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY date DESC, _o DESC) = 1)
+SELECT store_id, product_id, city, date AS stock_date, inventory_on_hand, recommended_inventory,
+  recommended_inventory - inventory_on_hand AS order_units
+FROM current WHERE recommended_inventory > inventory_on_hand
+"""
