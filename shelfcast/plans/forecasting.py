@@ -154,11 +154,14 @@ def _day_features(rows: DataFrame, tables: dict) -> DataFrame:
     )
 
 
-def next_week_rows(tables: dict) -> tuple[DataFrame, DataFrame, object, int]:
-    """History rows (with a label), the future rows to forecast, the last date and the history size."""
+def next_week_rows(tables: dict, last: dt.date | None = None) -> tuple[DataFrame, DataFrame, object, int]:
+    """History rows (with a label), the future rows to forecast, the last date and the history size.
+
+    ``last`` is the day before the forecast week, by default the latest sales date.
+    """
     daily = daily_units(tables["sales_history"]).withColumnRenamed("units_sold", "units")
     stats = daily.agg(F.max("date"), F.count("units")).first()
-    last, labelled = stats[0], stats[1]
+    last, labelled = last or stats[0], stats[1]
     pairs = tables["sales_history"].select(*PAIR).distinct()  # also those seen only on rows without a date
     future = pairs.select(
         *PAIR,
@@ -187,10 +190,55 @@ def fit_next_week(
     return model
 
 
-def next_week(spark: SparkSession, tables: dict, work: str, cfg: ModelConfig = NEXT_WEEK_MODEL) -> DataFrame:
-    """Forecast units for every pair and each of the seven days after the last sales date."""
-    history, ahead, last, labelled = next_week_rows(tables)
+def next_week(
+    spark: SparkSession, tables: dict, work: str, cfg: ModelConfig = NEXT_WEEK_MODEL, last: dt.date | None = None
+) -> DataFrame:
+    """Forecast units for every pair and each of the seven days after the last sales date (or after ``last``)."""
+    history, ahead, last, labelled = next_week_rows(tables, last)
     if last is None:
         return spark.createDataFrame([], "store_id bigint, product_id bigint, date date, predicted_units double")
     model = fit_next_week(spark, history, work, cfg, labelled)
     return model_ops.predict(model, ahead).select(*PAIR, "date", "predicted_units")
+
+
+def accuracy_by_product(actual: DataFrame, forecast: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Forecast and baseline error per product.
+
+    ``actual`` holds ``units_sold`` per store, product and date, ``forecast``
+    ``predicted_units`` likewise, and ``baseline`` one ``expected`` per pair.  Days
+    without a forecast are counted but not scored; the two errors are compared over
+    the days that have both.
+    """
+    y = F.col("units_sold")
+    error, base = F.abs(y - F.col("predicted_units")), F.abs(y - F.col("expected"))
+    both = error.isNotNull() & base.isNotNull()
+    rows = actual.filter(y.isNotNull()).join(forecast, [*PAIR, "date"], "left").join(baseline, PAIR, "left")
+    return rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_actual"),
+        F.count(error).alias("n_scored"),
+        F.avg(error).alias("mae"),
+        F.count_if(both).alias("n_compared"),
+        F.avg(F.when(both, error)).alias("compared_mae"),
+        F.avg(F.when(both, base)).alias("baseline_mae"),
+    )
+
+
+def backtest_by_product(spark: SparkSession, tables: dict, work: str, cfg: ModelConfig = NEXT_WEEK_MODEL) -> DataFrame:
+    """Hide the last seven days, forecast them, and report the error per product.
+
+    The baseline repeats each pair's mean daily units over the 28 days before.
+    """
+    sales = tables["sales_history"]
+    last = sales.agg(F.max("date")).first()[0]
+    if last is None:
+        return accuracy_by_product(
+            daily_units(sales), daily_units(sales).withColumnRenamed("units_sold", "predicted_units"),
+            sales.select(*PAIR, F.lit(0.0).alias("expected")),
+        )
+    cut = last - dt.timedelta(days=HORIZON_DAYS)
+    known = {**tables, "sales_history": sales.filter(F.col("date") <= F.lit(cut))}
+    next_week(spark, known, work, cfg, cut).write.mode("overwrite").parquet(f"{work}/forecast")
+    daily = daily_units(sales)
+    recent = daily.filter(F.col("date").between(F.lit(cut - dt.timedelta(days=27)), F.lit(cut)))
+    baseline = recent.groupBy(*PAIR).agg(F.avg("units_sold").alias("expected"))
+    return accuracy_by_product(daily.filter(F.col("date") > F.lit(cut)), spark.read.parquet(f"{work}/forecast"), baseline)

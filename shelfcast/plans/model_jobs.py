@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_MODEL, DEFAULT_RULES, ModelConfig
+from shelfcast.operators import drift
 from shelfcast.operators import model as model_ops
 from shelfcast.plans import forecasting, scoring, training
 from shelfcast.plans.panel import build_feature_matrix as _feature_matrix
 from shelfcast.plans.scoring_jobs import all_tables, run_folder
-from shelfcast.sources.schemas import KEY
+from shelfcast.sources.schemas import FEATURES, KEY
 from shelfcast.sources.tables import input_version, read_table
 
 
@@ -153,3 +154,18 @@ def next_week_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units forecast for each store-product pair for the seven days after the last sales date."""
     return forecasting.next_week(spark, all_tables(spark, root), run_folder(spark, root, "next_week"))
 
+
+def forecast_accuracy_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Next-week forecast error per product on a back-test that hides the last seven days."""
+    return forecasting.backtest_by_product(spark, all_tables(spark, root), run_folder(spark, root, "backtest"))
+
+
+DRIFT_DAYS = 28
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model feature of the last four weeks has moved from all history before."""
+    rows = _feature_matrix(all_tables(spark, root)).filter(F.col("date").isNotNull())
+    last = read_table(spark, root, "sales_history").select(F.max("date")).scalar()
+    recent = rows.withColumn("_recent", F.col("date") > F.date_sub(last, DRIFT_DAYS))
+    return drift.feature_drift(recent, FEATURES, "_recent")
