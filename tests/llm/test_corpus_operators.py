@@ -85,21 +85,45 @@ def test_encoding_equals_the_library():
     assert own.encode([None]).to_pylist() == [[]]
 
 
+def components_by_comparing_all(texts, width, percent):
+    """The shingle set and the component of each of ``texts``, a dict by id."""
+    sets = {i: set(ngram_join.shingle_set(text, width).tolist()) for i, text in texts.items()}
+    component = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if component[a] != component[b]:
+                component[a] = component[b] = min(component[a], component[b])
+                changed = True
+    return sets, component
+
+
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
 def test_ngram_components_equal_brute_force(docs, width, percent):
     rows = docs.select("doc_id", "text").collect()
-    sets = {r.doc_id: set(ngram_join.shingle_set(r.text, width).tolist()) for r in rows}
-    component = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+    sets, component = components_by_comparing_all({r.doc_id: r.text for r in rows}, width, percent)
     found = ngram_join.ngram_components(docs.selectExpr("doc_id id", "text"), width, percent).collect()
     assert len(found) == len(rows)
     assert all((len(sets[r.id]), component[r.id]) == (r.n_shingles, r.component) for r in found)
 
 
+def test_copies_that_differ_from_each_other_link_only_where_similar(spark):
+    """Copies of three missing origins, each changed in one to nine places: their common shingles are frequent."""
+    texts = {}
+    for i in range(300):
+        pick = random.Random(i)
+        words = [f"w{i % 3}.{k}" for k in range(150 + i % 3 * 40)]
+        for k in pick.sample(range(len(words)), 1 + i % 9):
+            words[k] = pick.choice([f"new{i}", "same", words[k] + "s"])
+        texts[i] = " ".join(words)
+    sets, component = components_by_comparing_all(texts, 3, 90)
+    assert 10 < len(set(component.values())) < 290
+    found = ngram_join.ngram_components(spark.createDataFrame(list(texts.items()), "id bigint, text string"), 3, 90).collect()
+    assert {r.id: r.component for r in found} == component
+
+
 def test_one_row_of_each_component_stays(spark):
     """Ids that repeat or are missing do not keep copies, nor lose the last one."""
     a, b, c = prose(50, 90), prose(51, 90), prose(52, 90)
