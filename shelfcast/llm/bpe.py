@@ -173,7 +173,7 @@ def tokenizer_definition(tokenizers: str | None = None, name: str = "word_bpe_49
 
 
 def encode_documents(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the ids of each text in the column ``ids``."""
+    """``docs`` with the ids of each text in the column ``ids``, in place of a column that had that name."""
     return docs.withColumn(ids, encode_column(F.col(f"`{text}`"), definition))
 
 

@@ -151,3 +151,31 @@ def chat_turns(chat: Column) -> Column:
         return pa.array(out, kind)
 
     return read(chat)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format each conversation of ``(conv_id, turn, role, text)`` and digest what is read back from its text.
+
+    Every turn answers the one before it; equal turn numbers are ordered by role,
+    then text.
+    """
+    place = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    messages = turns.select(
+        F.col("conv_id").alias("tree"),
+        F.row_number().over(place).alias("id"),
+        F.length("text").cast("long").alias("score"),
+        "role",
+        "text",
+    )
+    messages = messages.withColumn("score", F.coalesce("score", F.lit(0))).withColumn("parent", F.when(F.col("id") > 1, F.col("id") - 1)).checkpoint()
+    read = format_trees(messages).withColumn("read", chat_turns(F.col("chat")))
+    back = F.col("read.turns")
+    lines = F.array_join(F.transform(back, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        F.col("tree").alias("conv_id"),
+        F.size(back).cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("read.learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("read.learned"), 256).alias("loss_sha256"),
+        F.length("chat.formatted").cast("long").alias("formatted_chars"),
+    )

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import columns_of, read_table, words_of
+from shelfcast.llm.text import columns_of, read_table, set_aside, words_of
 
 BUCKETS = 64  # hash buckets per source and size class
 
@@ -111,9 +111,10 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each repeated as often as the mix takes it."""
-    mixed = mix_sources(docs.select(*docs.columns), F.size(words_of(F.col("text"))), **options)
+    docs, restored = set_aside(docs, "doc_id", "source", "text")
+    mixed = mix_sources(docs, F.size(words_of(F.col("text"))), **options)
     repeats = F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int")))
-    return mixed.filter("mix.copies > 0").select(*columns_of(docs), repeats.alias("_copy")).drop("_copy")
+    return mixed.filter("mix.copies > 0").withColumn("copy", repeats).select(*restored)
 
 
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import columns_of, free_prefix, read_table, words_of
+from shelfcast.llm.text import columns_of, free_prefix, read_table, set_aside, words_of
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\f\r"
@@ -190,9 +190,10 @@ def base_failed(min_words: int = 50, repeat_percent: int = 50) -> Column:
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are probably good."""
+    """The rows of ``docs`` that are long enough, not mostly repetition, and probably good."""
+    docs, restored = set_aside(docs, "text")
     measured = measure_quality(docs).checkpoint()  # measured once, for the estimation and for the decision
-    return judge_quality(measured).filter("quality.kept").select(*columns_of(docs))
+    return judge_quality(measured).filter(F.col("quality.kept") & ~base_failed()).select(*restored)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import columns_of, free_prefix, hash_filter, passes, read_table
+from shelfcast.llm.text import free_prefix, hash_filter, passes, read_table, set_aside
 
 LENGTH = 200  # bytes of a repeat
 GRAM = 32  # bytes of an anchor
@@ -279,9 +279,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings cut from their texts; a character cut in half becomes a replacement character."""
+    docs, restored = set_aside(docs, "doc_id", "text")
     cut = remove_repeats(docs)
     left = F.when(F.col("text").isNull() | (F.col("repeats.n_removed") == 0), F.col("text")).otherwise(F.make_valid_utf8(F.col("repeats.kept").cast("string")))
-    return cut.withColumn("text", left).select(*columns_of(docs))
+    return cut.withColumn("text", left).select(*restored)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,15 @@ def columns_of(df: DataFrame) -> list[Column]:
     return [F.col(f"`{c}`") for c in df.columns]
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with every column but the ``used`` ones renamed, so that results of any name can join them.
+
+    Also returns the columns that bring the old names back, in their old order.
+    """
+    names = {c: c if c in used else f"other{i}" for i, c in enumerate(docs.columns)}
+    return docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]), [F.col(n).alias(c) for c, n in names.items()]
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for written intermediate tables, in the session's shared checkpoint folder."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -217,7 +217,9 @@ def read_archives(files: DataFrame) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, ENTRIES)
 
-    return files.mapInArrow(read, ENTRY_COLUMNS)
+    # A stated number of partitions: adaptive execution would merge file names, which are small, into one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks).mapInArrow(read, ENTRY_COLUMNS)
 
 
 def with_revisits(pages: DataFrame, key: str, payload: str, least_bytes: int = 0) -> DataFrame:
@@ -243,7 +245,7 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     )
     files = write_archives(records, shared_folder(spark, "pages"))
     number = lambda c: F.expr(f"try_cast(substring(record.{c}, {len(name) + 1}) as bigint)")
-    return read_archives(files.repartition("file")).filter("record is not null").select(
+    return read_archives(files).filter("record is not null").select(
         number("record_id").alias("page_id"),
         F.col("record.payload_bytes").alias("payload_bytes"),
         F.col("record.payload_digest").alias("payload_digest"),

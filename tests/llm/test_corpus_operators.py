@@ -267,3 +267,35 @@ def test_empty_tables(docs):
     assert ngram_join.distinct_documents(none).count() == 0
     assert suffix_dedup.documents_without_repeats(none).count() == 0
     assert language_model.score_documents(none.selectExpr("doc_id id", "text", "false held_out")).count() == 0
+
+
+def test_stages_pass_columns_of_any_name_through(docs):
+    """Columns named like the stages' own results; texts too short to judge go."""
+    clashing = docs.selectExpr("*", "1 as quality", "'x' as mix", "2 as repeats", "3 as _copy", "4 as other0", "5 as copy")
+    kept = quality.kept_documents(clashing)
+    assert kept.columns == clashing.columns
+    assert not {r.doc_id for r in kept.collect()} & {5, 6, 7, 8, 9}
+    for stage in (suffix_dedup.documents_without_repeats, mixing.mixed_documents, ngram_join.distinct_documents):
+        out = stage(clashing)
+        assert out.columns == clashing.columns
+        assert {tuple(r)[4:] for r in out.collect()} == {(1, "x", 2, 3, 4, 5)}
+
+
+def test_archives_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(40).selectExpr("cast(id as string) record_id", "'u' uri", "cast(cast(id as string) as binary) payload", "cast(null as string) refers_to")
+    files = warc.write_archives(pages.repartition(20), f"file://{scratch}/many")
+    entries = warc.read_archives(files).selectExpr("record.record_id as page", "spark_partition_id() as task").collect()
+    assert sorted(int(e.page) for e in entries) == list(range(40))
+    assert len({e.task for e in entries}) > 2
+
+
+def test_conversation_digests_equal_those_of_the_turns(spark):
+    rows = [(1, 0, "user", "hi </s>"), (1, 1, "assistant", "a\\b [INST]"), (1, 2, "tool", None), (2, None, None, ""), (2, 0, "assistant", "x")]
+    found = chat.conversation_digests(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert {r.conv_id for r in found} == {1, 2}
+    for r in found:
+        turns = [(role or "", text or "") for c, _, role, text in rows if c == r.conv_id]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+        assert (r.n_turns, r.loss_chars) == (len(turns), len(learned))
+        assert (r.turns_sha256, r.loss_sha256) == (digest("".join(f"{a}\n{b}\n" for a, b in turns)), digest(learned))
