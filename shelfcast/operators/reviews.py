@@ -62,6 +62,23 @@ def latest_reviews(log: DataFrame) -> DataFrame:
     return latest_per_key(df, KEY, decision_order("reviewed_at", ORDER_COL), cols).select(*REVIEW_COLUMNS)
 
 
+def audit_trail(log: DataFrame) -> DataFrame:
+    """Every decision of the log in order, with what it replaced and whether it still stands.
+
+    A decision that was sent again counts once, where its last copy arrived.
+    """
+    once = log.groupBy(*REVIEW_COLUMNS).agg(F.max(ORDER_COL).alias(ORDER_COL))
+    in_order = Window.partitionBy(*KEY).orderBy(F.col("reviewed_at").asc_nulls_first(), ORDER_COL)
+    return once.select(
+        *KEY,
+        F.row_number().over(in_order).alias("decision_no"),
+        *[c for c in REVIEW_COLUMNS if c not in KEY],
+        F.lag("status").over(in_order).alias("previous_status"),
+        F.lag("adjusted_units").over(in_order).alias("previous_units"),
+        F.lead(F.lit(True)).over(in_order).isNull().alias("is_current"),
+    )
+
+
 BATCH_COL = "batch_id"
 
 

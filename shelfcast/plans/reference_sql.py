@@ -467,6 +467,14 @@ REVIEWER_BIAS_TABLE_SQL = (
     " count(*) AS n_corrections FROM latest WHERE status IN ('edited', 'approved') GROUP BY 1, 2"
 )
 
+REVIEW_AUDIT_TRAIL_SQL = "WITH " + _BASE + """,
+once AS (SELECT * EXCLUDE (_o), max(_o) AS _o FROM re_ord GROUP BY ALL)
+SELECT date, store_id, product_id, CAST(row_number() OVER w AS INTEGER) AS decision_no, predicted_units, adjusted_units,
+  status, reviewer_notes, reviewed_by, reviewed_at, lag(status) OVER w AS previous_status,
+  lag(adjusted_units) OVER w AS previous_units, lead(_o) OVER w IS NULL AS is_current
+FROM once WINDOW w AS (PARTITION BY date, store_id, product_id ORDER BY reviewed_at NULLS FIRST, _o)
+"""
+
 UPSERT_REVIEW_DECISIONS_SQL = LATEST_REVIEWS_SQL
 
 STREAM_REVIEW_DECISIONS_SQL = LATEST_REVIEWS_SQL
@@ -759,3 +767,27 @@ SELECT store_id, product_id, city, date AS stock_date, inventory_on_hand, recomm
   recommended_inventory - inventory_on_hand AS order_units
 FROM current WHERE recommended_inventory > inventory_on_hand
 """
+
+STOCK_TRANSFER_PLAN_SQL = _ALL + """,
+gaps AS (SELECT store_id, product_id, inventory_on_hand - recommended_inventory AS gap FROM scored WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY date DESC, _o DESC) = 1),
+laid AS (SELECT *, abs(gap) AS units, coalesce(sum(abs(gap)) OVER (PARTITION BY product_id, gap > 0 ORDER BY store_id
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start FROM gaps WHERE gap <> 0)
+SELECT s.product_id, s.store_id AS from_store_id, r.store_id AS to_store_id, s.units AS spare_units,
+  r.units AS needed_units, least(s.start + s.units, r.start + r.units) - greatest(s.start, r.start) AS transfer_units
+FROM laid s JOIN laid r ON s.product_id = r.product_id AND s.gap > 0 AND r.gap < 0
+  AND s.start < r.start + r.units AND r.start < s.start + s.units
+"""
+
+REVIEWED_STOCK_PLAN_SQL = _ALL + ", accepted AS (" + ACCEPTED_REVIEWS_SQL + """),
+last_rows AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY date, store_id, product_id ORDER BY _o DESC) = 1),
+final AS (SELECT s.*, a.status AS review, greatest(coalesce(a.adjusted_units, a.predicted_units), 0.0::DOUBLE) AS demand
+  FROM last_rows s JOIN accepted a USING (date, store_id, product_id)
+  WHERE coalesce(a.adjusted_units, a.predicted_units) IS NOT NULL),
+planned AS (SELECT *, demand * (0.15::DOUBLE + high_volatility * 0.05::DOUBLE) AS safety, demand * effective_lead_time
+  * CASE WHEN tariff_risk_flag = 1 THEN 1.0::DOUBLE + 0.1::DOUBLE ELSE 1.0::DOUBLE END AS lead_demand FROM final)
+SELECT date, store_id, product_id, city, review AS status, demand AS final_demand, safety AS safety_stock,
+  lead_demand AS lead_time_demand, demand + safety + lead_demand AS recommended_inventory, inventory_on_hand,
+  inventory_on_hand < demand AS stockout_risk, inventory_on_hand > demand * 2.0::DOUBLE AS overstock_risk
+FROM planned
+"""

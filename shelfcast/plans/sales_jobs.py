@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import joins, settled
 from shelfcast.operators.dedup import first_per_key
-from shelfcast.plans import memo, review_jobs, scoring
+from shelfcast.plans import memo, model_jobs, review_jobs, scoring
 from shelfcast.plans.scoring_jobs import run_folder
 from shelfcast.session import run_once
 from shelfcast.sources.schemas import KEY
@@ -50,14 +50,35 @@ def reviewer_forecast_value(spark: SparkSession, root: str) -> DataFrame:
     return settled.reviewer_value(review_jobs.accepted_reviews(spark, root), _settled(spark, root))
 
 
-def replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The units each store should order of each product to reach its recommended inventory.
-
-    Only the current sales row of a store and product is scored, not its history.
-    """
+def _current_scored(spark: SparkSession, root: str) -> DataFrame:
+    """The current sales row of every store and product, scored; its history is not."""
     tables = memo.tables(spark, root)
     sales, unit = tables["sales_history"], "auto"
     if tables["promotions"] is not None:  # decided over all sales rows, as in the full run
         unit = joins.discount_in_percent(sales, first_per_key(tables["promotions"], KEY, ["discount_pct"]))
     tables["sales_history"] = settled.current_rows(sales)
-    return settled.replenishment_orders(scoring.stand_in_scored(tables, discount_unit=unit))
+    return scoring.stand_in_scored(tables, discount_unit=unit)
+
+
+def replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The units each store should order of each product to reach its recommended inventory."""
+    return settled.replenishment_orders(_current_scored(spark, root))
+
+
+def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which stores should send spare stock of a product to which others before anything is ordered."""
+    return settled.stock_transfers(_current_scored(spark, root))
+
+
+def reviewed_stock_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Recommended inventory and stock risk of the reviewed forecasts, from the reviewer's figure."""
+    tables, accepted = memo.tables(spark, root), review_jobs.accepted_reviews(spark, root)
+    tables["sales_history"] = settled.reviewed_rows(tables["sales_history"], accepted)
+    # The unit of discounts is stated because no figure here depends on it.
+    return settled.stock_plan(scoring.wide_rows(tables, discount_unit="percent"), accepted)
+
+
+def next_week_stock_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Which shelves run empty in the coming week, by the next-week forecast."""
+    sales = memo.tables(spark, root, "sales_history")["sales_history"]
+    return settled.run_down(settled.current_rows(sales), model_jobs.next_week_forecast(spark, root))

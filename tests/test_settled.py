@@ -47,3 +47,23 @@ def test_orders_follow_the_current_row_alone(spark):
     orders = settled.replenishment_orders(scoring.stand_in_scored(worked_catalog(spark) | {"sales_history": current}))
     assert values(orders, "store_id", "stock_date", "inventory_on_hand") == [(1, B, 2)]
     assert all(r.order_units == r.recommended_inventory - 2 for r in orders.collect())
+
+
+def test_spare_stock_moves_to_stores_that_lack_it(spark):
+    """Product 10: 12 spare and 9 needed units in three stores each; product 11 has nothing to spare."""
+    rows = [(1, 10, 15, 10.0), (2, 10, 3, 7.5), (3, 10, 14, 10.0), (4, 10, 0, 4.0), (5, 10, 8, 5.0), (6, 10, None, 0.5), (7, 10, 6, 6.0), (1, 11, 1, 5.0)]
+    plan = settled.stock_transfers(spark.createDataFrame(rows, "store_id bigint, product_id bigint, inventory_on_hand bigint, recommended_inventory double")).collect()
+    assert {(r.product_id, r.from_store_id, r.to_store_id): r.transfer_units for r in plan} == {
+        (10, 1, 2): 4.5, (10, 1, 4): 0.5, (10, 3, 4): 3.5, (10, 3, 6): 0.5,
+    }
+
+
+def test_stock_runs_down_by_the_forecast(spark):
+    days = [B + dt.timedelta(n) for n in range(1, 4)]
+    current = spark.createDataFrame([(A, 1, 10, 5), (B, 1, 11, None), (B, 2, 10, 9)], "date date, store_id bigint, product_id bigint, inventory_on_hand bigint")
+    ahead = [(s, p, d, 3.0) for s, p in [(1, 10), (1, 11), (2, 10)] for d in days]
+    found = settled.run_down(current, spark.createDataFrame(ahead, "store_id bigint, product_id bigint, date date, predicted_units double"))
+    left = {}
+    for r in found.orderBy("date").collect():
+        left.setdefault((r.store_id, r.product_id, r.stock_date, r.runout_date), []).append(r.stock_left)
+    assert left == {(1, 10, A, days[1]): [2, -1, -4], (1, 11, B, days[0]): [-3, -6, -9], (2, 10, B, None): [6, 3, 0]}
