@@ -260,6 +260,36 @@ def test_model_vocabulary_grows_with_the_corpus(spark):
     assert chances[:5000] == pytest.approx(40 / total, rel=1e-2)
 
 
+def test_scoring_holds_a_bounded_part_of_a_split(spark, monkeypatch):
+    """One split, many blocks: every document is scored, with counts over the whole corpus."""
+    texts = [None, "", *(f"word{i % 7} then word{i % 5} and again word{i % 3}" for i in range(60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").selectExpr("*", "id % 7 = 2 held_out").coalesce(1)
+    monkeypatch.setattr(language_model, "TEXT", 200)
+    blocks = [r["count"] for r in language_model.in_blocks(docs).groupBy("block").count().collect()]
+    assert max(blocks) < 10 and sum(blocks) == len(texts)
+    found = {r.id: r for r in language_model.score_documents(docs).collect()}
+    learned = Counter(w for i, t in enumerate(texts) if i % 7 != 2 for w in [*(t or "").split(), ""])
+    total = sum(learned.values())
+    for i, text in enumerate(texts):
+        words = [*(text or "").split(), ""]
+        base = sum(np.log10((learned[w] + 1) / (total + len(learned) + 1)) for w in words)
+        assert (found[i].n_tokens, found[i].train_tokens) == (len(words), total)
+        assert found[i].base_score == pytest.approx(base)
+
+
+def test_training_beats_word_frequencies_on_unseen_text():
+    """Made-up text in which every word allows two followers, with one document far longer than the others."""
+    random = np.random.default_rng(1)
+    walk = lambda n: np.cumsum(random.integers(1, 3, n)) % 50
+    docs = [walk(n) for n in (20_000, *[60] * 300)]
+    counts = np.bincount(np.concatenate(docs), minlength=50).astype(float)
+    model = language_model.GatedModel.from_counts(counts, int(counts.sum()))
+    unseen = [walk(500)]
+    before = model.score(unseen)[0]
+    model.train(docs)
+    assert model.score(unseen)[0] > 0.9 * before
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality.kept_documents(none).count() == 0
