@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import joins, reports
 from shelfcast.plans import report_jobs, review_jobs, scoring, scoring_jobs
+from shelfcast.plans.panel import build_daily_panel, reduce_side_tables
 from shelfcast.sources.buckets import bucketed_joins, bucketed_tables
+from shelfcast.sources.tables import load_catalog
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -81,3 +83,15 @@ def test_top_lists_never_sort_everything_into_one_task(spark):
     assert "WindowGroupLimit" in plan_text(report_jobs.alert_details(spark, root))
     assert "TakeOrderedAndProject" in plan_text(report_jobs.top_products_by_demand(spark, root))
     assert "TakeOrderedAndProject" in plan_text(review_jobs.review_page(spark, root))
+
+
+def test_dimension_texts_are_never_shuffled_with_the_sales(spark):
+    """With profiles too large to broadcast, the sales rows move before the dimensions widen them."""
+    tables = load_catalog(spark, data_root("sf0.001"))
+    sides = reduce_side_tables(tables)
+    sides = {k: v.hint("merge") if k in ("store_capacity", "supplier_lead_times", "demand_volatility") else v for k, v in sides.items()}
+    moved = [
+        line for line in build_daily_panel(tables, sides=sides)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line
+    ]
+    keys = ["capacity" if "rightHint=(strategy=merge)" in line else "dimension" for line in moved if "LeftOuter" in line]
+    assert keys == ["dimension"] * 4 + ["capacity"] * 6
