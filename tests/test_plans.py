@@ -8,7 +8,7 @@ import io
 from compare import data_root
 from pyspark.sql import functions as F
 
-from shelfcast.operators import joins, reports
+from shelfcast.operators import explain, joins, reports
 from shelfcast.plans import report_jobs, review_jobs, scoring, scoring_jobs
 from shelfcast.plans.panel import build_daily_panel, reduce_side_tables
 from shelfcast.sources.buckets import bucketed_joins, bucketed_tables
@@ -95,3 +95,12 @@ def test_dimension_texts_are_never_shuffled_with_the_sales(spark):
     ]
     keys = ["capacity" if "rightHint=(strategy=merge)" in line else "dimension" for line in moved if "LeftOuter" in line]
     assert keys == ["dimension"] * 4 + ["capacity"] * 6
+
+
+def test_forecast_and_alerts_come_from_the_written_dashboard(spark, scratch):
+    """They hold the dashboard's rows, in no more files than the dashboard has."""
+    out = scoring.write_outputs(spark, scoring_jobs.scored_rows(spark, data_root("sf0.001")), scratch)
+    assert out["forecast"].count() == out["dashboard"].count()
+    assert explain.select_alerts(out["dashboard"]).exceptAll(out["alerts"]).isEmpty()
+    files = {name: len(glob.glob(f"{scratch}/{name}/*/*.parquet")) for name in ("dashboard", "forecast", "alerts")}
+    assert files["alerts"] <= files["dashboard"] and files["forecast"] <= files["dashboard"]
