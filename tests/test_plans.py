@@ -8,7 +8,7 @@ import io
 from compare import data_root
 from pyspark.sql import functions as F
 
-from shelfcast.operators import explain, joins, reports
+from shelfcast.operators import explain, joins, reports, reviews, settled
 from shelfcast.plans import report_jobs, review_jobs, scoring, scoring_jobs
 from shelfcast.plans.panel import build_daily_panel, reduce_side_tables
 from shelfcast.sources.buckets import bucketed_joins, bucketed_tables
@@ -104,3 +104,26 @@ def test_forecast_and_alerts_come_from_the_written_dashboard(spark, scratch):
     assert explain.select_alerts(out["dashboard"]).exceptAll(out["alerts"]).isEmpty()
     files = {name: len(glob.glob(f"{scratch}/{name}/*/*.parquet")) for name in ("dashboard", "forecast", "alerts")}
     assert files["alerts"] <= files["dashboard"] and files["forecast"] <= files["dashboard"]
+
+
+@contextlib.contextmanager
+def nothing_broadcast(spark):
+    """Plans as they are for tables too large to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_daily_tables_and_profiles_share_one_shuffle_of_the_sales(spark):
+    """Seven tables are moved once each: the sales, three daily tables and three profiles."""
+    tables = load_catalog(spark, data_root("sf0.001"))
+    small = {name: tables[name] for name in (
+        "sales_history", "feature_store", "web_traffic_signals", "promotions", "store_capacity", "supplier_lead_times", "demand_volatility"
+    )}
+    with nothing_broadcast(spark):
+        plan = build_daily_panel(small, discount_unit="fraction")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 6 and plan.count("Exchange hashpartitioning") == 7
