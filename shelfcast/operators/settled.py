@@ -17,10 +17,12 @@ def settle_sales(sales: DataFrame) -> DataFrame:
     """The last delivered record of every dated key, values unchanged.
 
     A later delivery corrects an earlier one as a whole: its nulls stay null.
-    Rows without a date belong to no day and are left out.
+    Rows without a date belong to no day and are left out.  Few keys are delivered
+    twice, so the rows are dealt out by key before they are compared: a task that reads
+    a large file holds none of it.
     """
     columns = [c for c in sales.columns if c != ORDER_COL]
-    dated = sales.filter(F.col("date").isNotNull())
+    dated = sales.filter(F.col("date").isNotNull()).repartition(*KEY)
     return latest_per_key(dated, KEY, F.col(ORDER_COL), [c for c in columns if c not in KEY]).select(*columns)
 
 

@@ -127,3 +127,9 @@ def test_daily_tables_and_profiles_share_one_shuffle_of_the_sales(spark):
     with nothing_broadcast(spark):
         plan = build_daily_panel(small, discount_unit="fraction")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") == 6 and plan.count("Exchange hashpartitioning") == 7
+
+
+def test_settled_sales_are_compared_after_they_are_dealt_out(spark):
+    plan = settled.settle_sales(load_catalog(spark, data_root("sf0.001"), names=["sales_history"])["sales_history"])
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in steps and "Aggregate" not in steps[steps.index("Exchange"):]
