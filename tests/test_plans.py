@@ -133,3 +133,13 @@ def test_settled_sales_are_compared_after_they_are_dealt_out(spark):
     plan = settled.settle_sales(load_catalog(spark, data_root("sf0.001"), names=["sales_history"])["sales_history"])
     steps = plan._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in steps and "Aggregate" not in steps[steps.index("Exchange"):]
+
+
+def test_review_progress_holds_no_table_of_keys(spark):
+    root = data_root("sf0.001")
+    sales = load_catalog(spark, root, names=["sales_history"])["sales_history"]
+    forecast = sales.select("date", "store_id", "product_id", F.lit(1.0).alias("predicted_units"), F.lit(1.0).alias("adjusted_demand"))
+    with nothing_broadcast(spark):
+        progress = reviews.review_progress(reviews.review_queue(forecast, review_jobs.latest_reviews(spark, root)))
+        steps = progress._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[date" not in steps and "SortAggregate(key=[date" in steps
