@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import joins, settled
-from shelfcast.operators.dedup import first_per_key
 from shelfcast.plans import memo, model_jobs, review_jobs, scoring
 from shelfcast.plans.scoring_jobs import run_folder
 from shelfcast.session import run_once
-from shelfcast.sources.schemas import KEY
 from shelfcast.sources.tables import ORDER_COL
 
 
@@ -55,7 +53,7 @@ def _current_scored(spark: SparkSession, root: str) -> DataFrame:
     tables = memo.tables(spark, root)
     sales, unit = tables["sales_history"], "auto"
     if tables["promotions"] is not None:  # decided over all sales rows, as in the full run
-        unit = joins.discount_in_percent(sales, first_per_key(tables["promotions"], KEY, ["discount_pct"]))
+        unit = joins.discount_in_percent(sales, tables["promotions"])
     tables["sales_history"] = settled.current_rows(sales)
     return scoring.stand_in_scored(tables, discount_unit=unit)
 
