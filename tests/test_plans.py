@@ -129,6 +129,14 @@ def test_daily_tables_and_profiles_share_one_shuffle_of_the_sales(spark):
     assert plan.count("SortMergeJoin") == 6 and plan.count("Exchange hashpartitioning") == 7
 
 
+def test_fractions_alone_leave_the_sales_where_they_are(spark):
+    """Both sides of the comparison wait for a discount that is too large to be a fraction."""
+    tables = load_catalog(spark, data_root("sf0.001"), names=["sales_history", "promotions"])
+    percent = joins.discount_in_percent(tables["sales_history"], tables["promotions"])
+    steps = spark.range(1).select(percent)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Filter" in line and "scalar-subquery" in line for line in steps) >= 2
+
+
 def test_settled_sales_are_compared_after_they_are_dealt_out(spark):
     plan = settled.settle_sales(load_catalog(spark, data_root("sf0.001"), names=["sales_history"])["sales_history"])
     steps = plan._jdf.queryExecution().executedPlan().toString()
