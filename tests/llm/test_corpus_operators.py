@@ -85,6 +85,20 @@ def test_encoding_equals_the_library():
     assert own.encode([None]).to_pylist() == [[]]
 
 
+def test_words_of_many_texts_are_merged_together(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    definition = bpe.tokenizer_definition()
+    library, own = tokenizers.Tokenizer.from_str(definition), bpe.encoder(definition)
+    merged, merge = [], own.merges.merge
+    monkeypatch.setattr(own.merges, "merge", lambda words: merged.append(1) or merge(words))
+    pick = random.Random(3)
+    texts = ["".join(pick.choice("aaab lo\n'sé中1.") for _ in range(60)) for _ in range(1000)]
+    found = own.encode(texts)
+    assert len(merged) == 1
+    assert found.to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert own.decode_all(found).to_pylist() == [library.decode(ids, skip_special_tokens=False) for ids in found.to_pylist()]
+
+
 def components_by_comparing_all(texts, width, percent):
     """The shingle set and the component of each of ``texts``, a dict by id."""
     sets = {i: set(ngram_join.shingle_set(text, width).tolist()) for i, text in texts.items()}
