@@ -106,6 +106,15 @@ def test_forecast_and_alerts_come_from_the_written_dashboard(spark, scratch):
     assert files["alerts"] <= files["dashboard"] and files["forecast"] <= files["dashboard"]
 
 
+def test_written_rows_are_read_in_larger_parts_without_a_shuffle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 32 * cores)
+    parts = scoring.in_large_parts(rows)
+    assert parts.rdd.getNumPartitions() == 2 * cores and parts.count() == 1000
+    assert "Exchange" not in parts._jdf.queryExecution().executedPlan().toString()
+    assert scoring.in_large_parts(spark.range(0, 10, 1, cores)).rdd.getNumPartitions() == cores
+
+
 @contextlib.contextmanager
 def nothing_broadcast(spark):
     """Plans as they are for tables too large to broadcast."""
